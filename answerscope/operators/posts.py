@@ -43,14 +43,15 @@ def select_answers(posts: DataFrame, *columns: str, owned: bool = True) -> DataF
 
 
 def answers_with_question(posts: DataFrame, answer_cols=("owner_user_id",),
-                          question_cols=("tags",)) -> DataFrame:
-    """Owned answers joined to their tagged question.
+                          question_cols=("tags",), tagged: bool = True) -> DataFrame:
+    """Owned answers joined to their question (only tagged questions when ``tagged``).
 
     Gives ``post_id`` (the answer's), the answer columns, and each question column prefixed
-    ``q_``. Answers to a missing, untagged or non-question post drop out.
+    ``q_``. Answers to a missing or non-question post, or to an untagged one when ``tagged``,
+    drop out.
     """
     answers = select_answers(posts, "parent_id", *answer_cols)
-    questions = select_questions(posts, *question_cols).select(
+    questions = select_questions(posts, *question_cols, tagged=tagged).select(
         F.col("post_id").alias("q_post_id"), *[F.col(c).alias(f"q_{c}") for c in question_cols])
     return answers.join(questions, answers["parent_id"] == questions["q_post_id"], "inner")
 
