@@ -23,6 +23,7 @@ from answerscope.functions.markers import hover_label, reputation_size
 from answerscope.operators import posts as P
 from answerscope.operators import users as U
 from answerscope.operators.broadcast import broadcast_if_bounded
+from answerscope.operators.similarity import jaccard_pairs
 from answerscope.plans.locations import LOCATED_USERS_SQL, SETTLE_GEOCODE_REPLIES_SQL
 from answerscope.plans.locations import located_users_of, settled_replies_of
 from answerscope.session import new_output_dir
@@ -305,3 +306,12 @@ def approx_distinct_answerers_per_tag(spark: SparkSession, root: str, rsd: float
     counts = user_tag_counts_of(spark, root)
     return (counts.groupBy("tags_distinct")
             .agg(F.approx_count_distinct("post_ans_user_id", rsd).cast("double").alias("answerers")))
+
+
+def similar_tags_by_answerers(spark: SparkSession, root: str, min_answerers: int = 20,
+                              min_jaccard: float = 0.1) -> DataFrame:
+    """Pairs of tags whose answerer sets overlap with Jaccard similarity >= ``min_jaccard``,
+    among tags with at least ``min_answerers`` answerers: ``tag_a < tag_b``, shared, jaccard."""
+    counts = user_tag_counts_of(spark, root)
+    pairs = jaccard_pairs(counts, "tags_distinct", "post_ans_user_id", min_jaccard, min_answerers)
+    return pairs.select(F.col("a").alias("tag_a"), F.col("b").alias("tag_b"), "shared", "jaccard")
