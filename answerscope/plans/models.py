@@ -12,8 +12,8 @@ import math
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, NGram, RegexTokenizer, StringIndexer
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, IndexToString, NGram, RegexTokenizer, StringIndexer
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -64,14 +64,15 @@ def expert_location_clusters(spark: SparkSession, root: str, tag: str = "python"
 
 
 def infer_location_country(spark: SparkSession, root: str, min_confidence: float = 0.5,
-                           num_features: int = 1 << 14) -> DataFrame:
+                           num_features: int = 1 << 16, smoothing: float = 0.1) -> DataFrame:
     """Predict the country of located users whose location matches no gazetteer key.
 
     Users whose lookup key equals a place key are labelled with that place's country; those
     with ``user_id % 5 = 0`` are held out and scored alongside the unlabelled users. The rest,
     together with the gazetteer's own keys (except keys a held-out user carries, so the
-    held-out texts stay unseen), train a multinomial logistic regression on word and word-pair
-    features of the location text. A prediction below ``min_confidence`` abstains.
+    held-out texts stay unseen), train a multinomial naive Bayes model on hashed word and
+    word-pair counts of the location text: one counting pass, and a model of one count per
+    feature and country. A prediction below ``min_confidence`` abstains.
     """
     places = broadcast_if_bounded(read_table(spark, root, "places", ["place_key", "country"]))
     users = located_users_of(spark, root).select(
@@ -91,13 +92,12 @@ def infer_location_country(spark: SparkSession, root: str, min_confidence: float
         NGram(n=2, inputCol="words", outputCol="pairs"),
         HashingTF(inputCol="words", outputCol="tf_words", numFeatures=num_features),
         HashingTF(inputCol="pairs", outputCol="tf_pairs", numFeatures=num_features),
-        VectorAssembler(inputCols=["tf_words", "tf_pairs"], outputCol="tf"),
-        IDF(inputCol="tf", outputCol="features", minDocFreq=1),
+        VectorAssembler(inputCols=["tf_words", "tf_pairs"], outputCol="features"),
         label_index,
-        LogisticRegression(family="multinomial", maxIter=100, regParam=1e-3, elasticNetParam=0.0),
+        NaiveBayes(modelType="multinomial", smoothing=smoothing),
     ]
     model = Pipeline(stages=stages).fit(train.orderBy("text", "country"))
-    labels = model.stages[6].labels
+    labels = model.stages[5].labels
     scored = model.transform(score.withColumn("country", F.lit(labels[0])))
     named = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels).transform(scored)
     confidence = F.array_max(vector_to_array("probability"))
