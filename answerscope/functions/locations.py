@@ -35,8 +35,13 @@ def rejection_reason(c: Column | str) -> Column:
 
 
 def is_located(c: Column | str) -> Column:
-    """True when the location is usable for the expert map, false otherwise (never null)."""
-    return rejection_reason(c).isNull()
+    """True when the location is usable for the expert map, false otherwise (never null).
+
+    Written as a conjunction so that its null test reaches the Parquet scan.
+    """
+    c = _col(c)
+    trimmed = trim_spaces(c)
+    return c.isNotNull() & (F.length(trimmed) > 1) & trimmed.rlike(WORD_START)
 
 
 def lookup_key(c: Column | str) -> Column:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from answerscope.functions.tags import split_tags
 
@@ -21,7 +22,26 @@ QUESTION, ANSWER = 1, 2
 
 def distinct_posts(posts: DataFrame) -> DataFrame:
     """One row per post id. Copies repeat the whole row, so this is exact de-duplication."""
-    return posts.dropDuplicates(["post_id"])
+    return drop_copies(posts, "post_id")
+
+
+_FIXED_WIDTH = (T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
+                T.DoubleType, T.DateType, T.TimestampType, T.TimestampNTZType)
+
+
+def drop_copies(df: DataFrame, key: str) -> DataFrame:
+    """Drop repeated copies of rows that share ``key`` and repeat the whole row.
+
+    With only fixed-width columns besides the key, de-duplicating on the key keeps a hash
+    aggregate and leaves the rows partitioned by the key for a later join. A string or nested
+    column would turn that into a sort-based aggregate, so such rows are made distinct as
+    whole rows instead, which stays hash-based; both combine copies map-side before the
+    shuffle, so even a key copied into a third of all rows is collapsed in every task.
+    """
+    others = [f for f in df.schema.fields if f.name != key]
+    if all(isinstance(f.dataType, _FIXED_WIDTH) for f in others):
+        return df.dropDuplicates([key])
+    return df.distinct()
 
 
 def select_questions(posts: DataFrame, *columns: str, tagged: bool = True) -> DataFrame:

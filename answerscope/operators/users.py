@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from answerscope.functions.locations import is_located, rejection_reason
+from answerscope.operators.posts import drop_copies
 
 # The eight user columns of the expert map, as (output name, members column).
 USER_COLUMNS = [
@@ -35,7 +36,7 @@ def project_users(members: DataFrame) -> DataFrame:
 def located_users(members: DataFrame) -> DataFrame:
     """Distinct users whose location is usable, with the eight user columns."""
     located = members.select(*MEMBER_INPUT).where(is_located("location"))
-    return project_users(located.dropDuplicates(["user_id"]))
+    return project_users(drop_copies(located, "user_id"))
 
 
 def location_rejects(members: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def location_rejects(members: DataFrame) -> DataFrame:
     tagged = (members.select("user_id", "location")
               .withColumn("reason", rejection_reason("location"))
               .where(F.col("reason").isNotNull()))
-    return tagged.dropDuplicates(["user_id"]).select(
+    return drop_copies(tagged, "user_id").select(
         "user_id", F.col("location").alias("user_location"), "reason")
 
 

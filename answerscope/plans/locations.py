@@ -17,6 +17,7 @@ from answerscope.functions.locations import is_numeric_location, lookup_key, rej
 from answerscope.operators import geocode as G
 from answerscope.operators import users as U
 from answerscope.operators.broadcast import broadcast_if_bounded
+from answerscope.operators.posts import drop_copies
 from answerscope.session import new_output_dir
 from answerscope.sources.files import read_parquet, write_parquet
 from answerscope.sources.tables import read_table
@@ -250,7 +251,7 @@ def geocode_batch_report(spark: SparkSession, root: str) -> DataFrame:
 
 def location_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Users by location quality: missing, short, special, then hit, miss or unsent."""
-    members = _members(spark, root).select("user_id", "location").dropDuplicates(["user_id"])
+    members = drop_copies(_members(spark, root).select("user_id", "location"), "user_id")
     settled = settled_replies_of(spark, root).select(
         F.col("user_location").alias("location"), "status")
     cat = (members.join(settled, "location", "left")

@@ -52,14 +52,21 @@ def expert_location_clusters(spark: SparkSession, root: str, tag: str = "python"
     if n == 0:
         return spark.createDataFrame([], schema)
     features = VectorAssembler(inputCols=["x", "y", "z"], outputCol="features").transform(points)
-    model = KMeans(k=min(k, n), seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
+    model = KMeans(k=min(k, n), seed=seed, featuresCol="features").fit(features)
     centers = []
     for i, (cx, cy, cz) in enumerate(model.clusterCenters()):
         norm = math.sqrt(cx * cx + cy * cy + cz * cz) or 1.0
-        centers.append((i, math.degrees(math.asin(max(-1.0, min(1.0, cz / norm)))),
-                        math.degrees(math.atan2(cy, cx))))
-    center_df = spark.createDataFrame(centers, "cluster int, center_latitude double, center_longitude double")
-    return (model.transform(features).withColumn("cluster", F.col("cluster").cast("int"))
+        centers.append((i, cx / norm, cy / norm, cz / norm))
+    # Each point joins the reported centre nearest to it on the sphere: the largest dot product.
+    nearest = F.array_max(F.array(*[
+        F.struct((F.col("x") * ux + F.col("y") * uy + F.col("z") * uz).alias("dot"),
+                 F.lit(i).alias("cluster"))
+        for i, ux, uy, uz in centers]))
+    center_df = spark.createDataFrame(
+        [(i, math.degrees(math.asin(max(-1.0, min(1.0, uz)))), math.degrees(math.atan2(uy, ux)))
+         for i, ux, uy, uz in centers],
+        "cluster int, center_latitude double, center_longitude double")
+    return (points.withColumn("cluster", nearest["cluster"])
             .join(F.broadcast(center_df), "cluster").select(*CLUSTER_COLUMNS))
 
 
