@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from answerscope.functions.locations import is_numeric_location, lookup_key, rejection_reason
 from answerscope.operators import geocode as G
+from answerscope.operators import geocode_client as GC
 from answerscope.operators import users as U
 from answerscope.operators.broadcast import broadcast_if_bounded
 from answerscope.operators.posts import drop_copies
@@ -340,3 +341,63 @@ SELECT h.user_location, h.latitude, h.longitude, b.b.place_key AS place_key,
        b.b.distance_km AS distance_km
 FROM h LEFT JOIN b ON b.user_location = h.user_location
 """
+
+
+def reply_log(spark: SparkSession, root: str, appended: str | None = None) -> DataFrame:
+    """The service's reply log: the ``geo_replies`` table plus replies appended under
+    ``appended`` by earlier ``geocode_pending_locations`` runs."""
+    log_ = _replies(spark, root)
+    if appended and _exists(spark, appended):
+        cols = log_.columns
+        log_ = log_.unionByName(spark.read.parquet(appended).select(*cols))
+    return log_
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).limit(0).collect()
+        return True
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return False
+        raise
+
+
+def geocode_pending_locations(spark: SparkSession, root: str, appended: str, resolver_factory,
+                              batch_size: int = 15000, max_attempts: int = 3,
+                              min_interval: float = 0.0, clients: int | None = None,
+                              pause: tuple[float, float] = (1.0, 2.0)) -> DataFrame:
+    """Send the located locations the reply log has not settled to the service, batch by batch.
+
+    Settled locations (an ``ok`` or ``not_found`` reply) are never re-sent. The pending ones
+    get new batch ids after the largest in the log, and each batch's replies are appended
+    under ``appended`` as its own ``batch_id`` partition in one job, so finished batches are
+    never rewritten and a stopped run loses at most the batch in flight. Returns the replies
+    this run appended.
+    """
+    log_ = reply_log(spark, root, appended)
+    stage = new_output_dir(spark, "pending_lookups")
+    pending = resume_locations(spark, root, log_)
+    write_parquet(pending.select("user_location"), stage)
+    pending = read_parquet(spark, stage)
+    n_pending = pending.count()
+    if n_pending == 0:
+        return spark.createDataFrame([], GC.REPLY_SCHEMA).withColumn("reply_id", F.lit(0).cast("long"))
+    first_batch, first_reply = log_.agg(F.max("batch_id"), F.max("reply_id")).first()
+    first_batch = (first_batch if first_batch is not None else -1) + 1
+    first_reply = (first_reply if first_reply is not None else 0) + 1
+    n = G.batch_count(n_pending, batch_size)
+    batched = pending.withColumn(
+        "batch_id", F.lit(first_batch) + G.stable_batch_id(F.col("user_location"), n))
+    for b in range(first_batch, first_batch + n):
+        replies = GC.lookup_locations(batched.where(F.col("batch_id") == b), resolver_factory,
+                                      max_attempts, min_interval, pause, clients)
+        step = first_reply + (b - first_batch) * (1 << 40)
+        (GC.with_reply_ids(replies, step).write.mode("append").partitionBy("batch_id")
+         .parquet(appended))
+    return spark.read.parquet(appended).where(F.col("batch_id") >= first_batch)
+
+
+def resume_locations(spark: SparkSession, root: str, replies: DataFrame) -> DataFrame:
+    """Distinct located locations that ``replies`` has not settled, with the reason."""
+    return pending_lookups(U.distinct_locations(located_users_of(spark, root)), replies)

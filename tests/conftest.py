@@ -15,6 +15,11 @@ from answerscope.sources.tables import SCHEMAS, table_path
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 
+# Python workers must import the library and the test modules whose classes they unpickle.
+_HERE = os.path.dirname(os.path.abspath(__file__))
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    [os.path.dirname(_HERE), _HERE] + [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p])
+
 
 def sf_dir(scale: str) -> str:
     return os.path.join(DATA_DIR, scale)
