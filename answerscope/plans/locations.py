@@ -401,3 +401,17 @@ def geocode_pending_locations(spark: SparkSession, root: str, appended: str, res
 def resume_locations(spark: SparkSession, root: str, replies: DataFrame) -> DataFrame:
     """Distinct located locations that ``replies`` has not settled, with the reason."""
     return pending_lookups(U.distinct_locations(located_users_of(spark, root)), replies)
+
+
+LOCATION_BATCH_HISTOGRAM_SQL = f"""
+SELECT batch_id, CAST(count(*) AS BIGINT) AS locations
+FROM ({LOCATION_LOOKUP_BATCHES_SQL}) b GROUP BY batch_id
+"""
+
+
+def location_batch_histogram(spark: SparkSession, root: str, batch_size: int = 15000) -> DataFrame:
+    """Distinct located locations per stable lookup batch: the balance check of the batching."""
+    locations = U.distinct_locations(located_users_of(spark, root))
+    n = G.batch_count(locations.count(), batch_size)
+    return (locations.groupBy(G.stable_batch_id(F.col("user_location"), n).alias("batch_id"))
+            .agg(F.count(F.lit(1)).alias("locations")))

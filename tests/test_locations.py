@@ -19,6 +19,7 @@ CASES = [
     (L.users_with_coordinates, L.USERS_WITH_COORDINATES_SQL),
     (L.cluster_located_users, L.LOCATED_USERS_SQL),
     (L.reverse_geocode_places, L.REVERSE_GEOCODE_PLACES_SQL),
+    (L.location_batch_histogram, L.LOCATION_BATCH_HISTOGRAM_SQL),
 ]
 
 
