@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from answerscope.functions.locations import is_located, rejection_reason
+from answerscope.functions.locations import WORD_START, is_located, rejection_reason, trim_spaces
 from answerscope.operators.posts import drop_copies
 
 # The eight user columns of the expert map, as (output name, members column).
@@ -51,3 +51,10 @@ def location_rejects(members: DataFrame) -> DataFrame:
 def distinct_locations(users: DataFrame) -> DataFrame:
     """One row per raw location string of ``users``."""
     return users.select("user_location").distinct()
+
+
+def filter_special_locations(users: DataFrame, keep_special: bool = False) -> DataFrame:
+    """Users whose trimmed location starts with a letter, number or underscore, or with
+    ``keep_special`` the others (null, blank and symbol-led locations)."""
+    word_led = F.coalesce(trim_spaces("user_location").rlike(WORD_START), F.lit(False))
+    return users.where(~word_led if keep_special else word_led)
