@@ -3,7 +3,10 @@
 Each iteration joins the edges with the current scores on the source node and sums the
 contributions per target. The edges are hash-partitioned by source once and pinned by a
 checkpoint, and the scores are kept in the same partitioning, so an iteration shuffles only
-the per-target contributions, pre-aggregated map-side. Lineage is cut by a reliable checkpoint
+the per-target contributions, pre-aggregated map-side. Sources holding more than a small share
+of all edges -- so few that their scores can be broadcast -- have their edges spread evenly
+over all partitions instead and are joined against a broadcast of just their scores, so no
+task holds a hot source's edges alone. Lineage is cut by a reliable checkpoint
 every few iterations so the plan does not grow with the iteration count. Each iteration runs
 one job whose result is two numbers (total change, dangling mass), never the scores.
 """
@@ -17,12 +20,16 @@ from answerscope.session import work_dir
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
-             max_iterations: int = 1000, checkpoint_every: int = 10) -> DataFrame:
+             max_iterations: int = 1000, checkpoint_every: int = 10,
+             hot_share: float | None = None) -> DataFrame:
     """PageRank of the nodes of ``edges`` (``src, dst, weight``; no self-edges expected).
 
     score(v) = (1 - d) / N + d * (sum over u -> v of score(u) * w(u, v) / W(u) + D / N), with W
     the total out-weight and D the summed score of nodes without out-edges, iterated from 1/N
     until the summed absolute change falls below ``tolerance``. Returns ``node, score``.
+
+    A source with more than ``hot_share`` of all edge rows (by default 1 / (4 * partitions))
+    is hot; there are at most 1 / ``hot_share`` of them.
     """
     spark = edges.sparkSession
     work_dir(spark)
@@ -36,7 +43,15 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
     # both the contributions and each node's previous score.
     selves = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"),
                           F.lit(0.0).alias("share"), F.lit(True).alias("self"))
-    steps = links.unionByName(selves).repartition(parts, "src").checkpoint()
+    all_steps = links.unionByName(selves)
+    share = hot_share or 1.0 / (4 * parts)
+    total = all_steps.count()
+    # At most 1 / share sources can each hold more than share * total rows.
+    hot = [r.src for r in (all_steps.groupBy("src").agg(F.count(F.lit(1)).alias("k"))
+                           .where(F.col("k") > F.lit(share * total)).select("src").collect())]
+    is_hot = F.col("src").isin(hot) if hot else F.lit(False)
+    steps = all_steps.where(~is_hot).repartition(parts, "src").checkpoint()
+    hot_steps = all_steps.where(is_hot).repartition(parts).checkpoint() if hot else None
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("score", F.lit(None).cast("double"))
@@ -45,11 +60,20 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
              .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"),
                      F.lit(1.0 / n).alias("score"))
              .repartition(parts, "node").checkpoint())
-    dangling = ranks.where(~F.col("has_out")).agg(F.sum("score")).first()[0] or 0.0
+    hot_node = F.col("node").isin(hot) if hot else F.lit(False)
+    hot_struct = F.struct(F.col("node").alias("src"), F.col("score").alias("s"), "has_out")
+    first = ranks.agg(F.sum(F.when(~F.col("has_out"), F.col("score"))),
+                      F.collect_list(F.when(hot_node, hot_struct))).first()
+    dangling, hot_rows = first[0] or 0.0, first[1]
     base = (1.0 - damping) / n
     for i in range(1, max_iterations + 1):
-        joined = steps.join(ranks.select(F.col("node").alias("src"), F.col("score").alias("s"),
-                                         "has_out"), "src")
+        scores = ranks.select(F.col("node").alias("src"), F.col("score").alias("s"), "has_out")
+        joined = steps.join(scores, "src")
+        if hot:
+            # The hot sources' scores: a bounded handful of rows, shipped as a local table.
+            hot_scores = spark.createDataFrame(
+                [tuple(r) for r in hot_rows], "src long, s double, has_out boolean")
+            joined = joined.unionByName(hot_steps.join(F.broadcast(hot_scores), "src"))
         grouped = joined.groupBy(F.col("dst").alias("node")).agg(
             F.sum(F.col("s") * F.col("share")).alias("c"),
             F.max(F.when(F.col("self"), F.col("s"))).alias("old"),
@@ -59,9 +83,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
             (F.lit(base) + F.lit(damping) * (F.col("c") + F.lit(dangling / n))).alias("score"),
             "old")
         stepped = stepped.checkpoint() if i % checkpoint_every == 0 else stepped.persist()
-        change, dangling = stepped.agg(
+        change, dangling, hot_rows = stepped.agg(
             F.sum(F.abs(F.col("score") - F.col("old"))),
-            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("score"))), F.lit(0.0))).first()
+            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("score"))), F.lit(0.0)),
+            F.collect_list(F.when(hot_node, hot_struct))).first()
         ranks.unpersist()
         ranks = stepped.drop("old")
         if change < tolerance:

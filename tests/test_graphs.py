@@ -37,3 +37,15 @@ def test_authority_rank_matches_power_iteration(spark, small):
     assert abs(sum(got.values()) - 1.0) < 1e-8
     for k, v in want.items():
         assert abs(got[k] - v) < 1e-9
+
+
+def test_hot_sources_split_gives_same_scores(spark):
+    from answerscope.operators.graph import pagerank
+    # Made-up graph: node 0 points at every other node, a small cycle among the rest.
+    edges = [(0, i, 1) for i in range(1, 40)] + [(i, i % 39 + 1, 2) for i in range(1, 40)] + [(5, 0, 3)]
+    df = spark.createDataFrame(edges, "src long, dst long, weight long")
+    plain = {r.node: r.score for r in pagerank(df, tolerance=0.0, max_iterations=25, hot_share=1.0).collect()}
+    split = {r.node: r.score for r in pagerank(df, tolerance=0.0, max_iterations=25, hot_share=0.05).collect()}
+    assert set(plain) == set(split)
+    for k in plain:
+        assert abs(plain[k] - split[k]) < 1e-12
