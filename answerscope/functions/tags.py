@@ -21,4 +21,4 @@ def split_tags(tags: Column | str) -> Column:
 def canonical_tag(tag: Column | str) -> Column:
     """Tag with surrounding Unicode white space removed and lower-cased, to group spellings."""
     c = F.col(tag) if isinstance(tag, str) else tag
-    return F.lower(F.regexp_replace(c, r"^[\p{Z}\s]+|[\p{Z}\s]+$", ""))
+    return F.lower(F.regexp_replace(c, r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", ""))

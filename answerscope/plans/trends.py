@@ -247,6 +247,24 @@ def tag_pair_counts(spark: SparkSession, root: str, min_questions: int = 1) -> D
             .where(F.col("questions") >= min_questions))
 
 
+# Unicode White_Space characters, as a DuckDB regular-expression class.
+_WHITE_SPACE = (r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}"
+                r"\x{202F}\x{205F}\x{3000}]")
+
+TAG_SPELLING_VARIANTS_SQL = f"""
+WITH q AS (SELECT DISTINCT post_id, tags FROM posts WHERE post_type_id = 1 AND tags IS NOT NULL),
+t AS (SELECT DISTINCT post_id,
+             unnest(string_split(replace(replace(replace(tags, '><', ','), '<', ''), '>', ''), ','))
+               AS tag
+      FROM q),
+c AS (SELECT lower(regexp_replace(tag, '^{_WHITE_SPACE}+|{_WHITE_SPACE}+$', '', 'g')) AS canonical,
+             tag, CAST(count(*) AS BIGINT) AS questions
+      FROM t GROUP BY tag)
+SELECT canonical, tag, questions FROM c
+WHERE canonical IN (SELECT canonical FROM c GROUP BY canonical HAVING count(*) >= 2)
+"""
+
+
 def tag_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
     """Tag spellings that share a canonical form (case and surrounding white space removed)."""
     t = P.distinct_question_tags(_posts(spark, root))

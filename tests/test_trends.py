@@ -13,6 +13,7 @@ CASES = [
     (TR.tag_year_growth, {}, TR.TAG_YEAR_GROWTH_SQL),
     (TR.tag_pair_counts, {}, TR.TAG_PAIR_COUNTS_SQL),
     (TR.unanswered_questions_by_tag, {}, TR.UNANSWERED_QUESTIONS_BY_TAG_SQL),
+    (TR.tag_spelling_variants, {}, TR.TAG_SPELLING_VARIANTS_SQL),
 ]
 
 
@@ -48,3 +49,12 @@ def test_tag_options_respects_allowlist_spelling(spark, small):
 def test_spelling_variants_groups_have_two_spellings(spark, small):
     df = TR.tag_spelling_variants(spark, small).toPandas()
     assert (df.groupby("canonical").tag.nunique() >= 2).all()
+
+
+def test_canonical_tag_trims_unicode_white_space(spark):
+    from answerscope.functions.tags import canonical_tag
+    # Made-up tag spellings padded with assorted Unicode white space.
+    rows = ["\u3000Python\u00a0", "\tpython\n", "py thon", "\u0085PYTHON", "python\u200b"]
+    df = spark.createDataFrame([(r,) for r in rows], "t string")
+    got = [r.c for r in df.select(canonical_tag("t").alias("c")).collect()]
+    assert got == ["python", "python", "py thon", "python", "python\u200b"]
