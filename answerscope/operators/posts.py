@@ -20,37 +20,43 @@ from answerscope.functions.tags import split_tags
 QUESTION, ANSWER = 1, 2
 
 
-def distinct_posts(posts: DataFrame) -> DataFrame:
-    """One row per post id. Copies repeat the whole row, so this is exact de-duplication."""
-    return drop_copies(posts, "post_id")
+def distinct_posts(posts: DataFrame, joined_on_id: bool = False) -> DataFrame:
+    """One row per post id. Copies repeat the whole row, so this is exact de-duplication.
+
+    ``joined_on_id`` says the next step joins on ``post_id``; see ``drop_copies``.
+    """
+    return drop_copies(posts, "post_id", joined_on_id)
 
 
 _FIXED_WIDTH = (T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
                 T.DoubleType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
-def drop_copies(df: DataFrame, key: str) -> DataFrame:
+def drop_copies(df: DataFrame, key: str, joined_on_key: bool = False) -> DataFrame:
     """Drop repeated copies of rows that share ``key`` and repeat the whole row.
 
-    With only fixed-width columns besides the key, de-duplicating on the key keeps a hash
-    aggregate and leaves the rows partitioned by the key for a later join. A string or nested
-    column would turn that into a sort-based aggregate, so such rows are made distinct as
-    whole rows instead, which stays hash-based; both combine copies map-side before the
-    shuffle, so even a key copied into a third of all rows is collapsed in every task.
+    De-duplicating on the key leaves the rows hash-partitioned by it, so a following join on
+    the key needs no further shuffle; with only fixed-width columns besides the key it is also
+    a hash aggregate. A string or nested column turns it into a sort-based aggregate, whose
+    sort a following sort-merge join on the key reuses (``joined_on_key``); otherwise such
+    rows are made distinct as whole rows, which stays hash-based. All forms combine copies
+    map-side before the shuffle, so even a key copied into a third of all rows is collapsed
+    in every task.
     """
     others = [f for f in df.schema.fields if f.name != key]
-    if all(isinstance(f.dataType, _FIXED_WIDTH) for f in others):
+    if joined_on_key or all(isinstance(f.dataType, _FIXED_WIDTH) for f in others):
         return df.dropDuplicates([key])
     return df.distinct()
 
 
-def select_questions(posts: DataFrame, *columns: str, tagged: bool = True) -> DataFrame:
+def select_questions(posts: DataFrame, *columns: str, tagged: bool = True,
+                     joined_on_id: bool = False) -> DataFrame:
     """Distinct questions (type 1), only those with tags when ``tagged``, with ``columns``."""
     cond = F.col("post_type_id") == QUESTION
     if tagged:
         cond = cond & F.col("tags").isNotNull()
     cols = list(dict.fromkeys(["post_id", *columns]))
-    return distinct_posts(posts.where(cond).select(*cols))
+    return distinct_posts(posts.where(cond).select(*cols), joined_on_id)
 
 
 def select_answers(posts: DataFrame, *columns: str, owned: bool = True) -> DataFrame:
@@ -71,7 +77,7 @@ def answers_with_question(posts: DataFrame, answer_cols=("owner_user_id",),
     drop out.
     """
     answers = select_answers(posts, "parent_id", *answer_cols)
-    questions = select_questions(posts, *question_cols, tagged=tagged).select(
+    questions = select_questions(posts, *question_cols, tagged=tagged, joined_on_id=True).select(
         F.col("post_id").alias("q_post_id"), *[F.col(c).alias(f"q_{c}") for c in question_cols])
     return answers.join(questions, answers["parent_id"] == questions["q_post_id"], "inner")
 
