@@ -71,7 +71,7 @@ def expert_location_clusters(spark: SparkSession, root: str, tag: str = "python"
 
 
 def infer_location_country(spark: SparkSession, root: str, min_confidence: float = 0.5,
-                           num_features: int = 1 << 16, smoothing: float = 0.1) -> DataFrame:
+                           num_features: int = 1 << 14, smoothing: float = 0.1) -> DataFrame:
     """Predict the country of located users whose location matches no gazetteer key.
 
     Users whose lookup key equals a place key are labelled with that place's country; those

@@ -18,6 +18,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, glob: str | None =
     ``glob`` picks the files (by default the single file ``<name>.parquet``); the declared
     schema is used, so no file is read to infer one.
     """
+    use_disk_backed_state(spark)
     reader = (spark.readStream.schema(SCHEMAS[name])
               .option("pathGlobFilter", glob or f"{name}.parquet"))
     if max_files_per_trigger:
@@ -72,6 +73,18 @@ def all_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return _changes(spark, path, schema).select(*[f.name for f in schema.fields])
 
 
+STATE_STORE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep streaming state (seen ids, running aggregates, unmatched answers) in RocksDB on
+    local disk rather than on the executor heap, unless the session already chose a store:
+    the de-duplication state holds every id ever seen."""
+    if not spark.conf.get(STATE_STORE_PROVIDER, None):
+        spark.conf.set(STATE_STORE_PROVIDER, ROCKSDB_PROVIDER)
+
+
 def run_to_end(writer, checkpoint: str) -> None:
     """Process everything available now, then stop; progress is saved in ``checkpoint``."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
