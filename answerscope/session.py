@@ -45,19 +45,22 @@ def _is_local(spark: SparkSession) -> bool:
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Taken from ``spark.checkpoint.dir``. A local-mode session without the setting gets a fresh
-    private folder, recorded in the session so later calls agree; a cluster without it is an error.
+    Taken from ``spark.checkpoint.dir``, or from a checkpoint folder already set on the
+    context. A local-mode session with neither gets a fresh private folder, set as its
+    checkpoint folder so later calls agree; a cluster without one is an error.
     """
     found = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
         "spark.checkpoint.dir", None)
-    if not found:
+    context = spark.sparkContext
+    if found:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(found)
+        return found.rstrip("/")
+    if context.getCheckpointDir() is None:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        found = tempfile.mkdtemp(prefix="answerscope-work-")
-        spark.conf.set("spark.checkpoint.dir", found)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(found)
-    return found.rstrip("/")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="answerscope-work-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def new_output_dir(spark: SparkSession, name: str) -> str:
