@@ -315,3 +315,42 @@ def similar_tags_by_answerers(spark: SparkSession, root: str, min_answerers: int
     counts = user_tag_counts_of(spark, root)
     pairs = jaccard_pairs(counts, "tags_distinct", "post_ans_user_id", min_jaccard, min_answerers)
     return pairs.select(F.col("a").alias("tag_a"), F.col("b").alias("tag_b"), "shared", "jaccard")
+
+
+TAG_EXPERT_SUMMARY_SQL = f"""
+WITH c AS ({USER_TAG_COUNTS_SQL}),
+g AS ({USER_LOCATION_GEO_SQL})
+SELECT c.tags_distinct, CAST(count(*) AS BIGINT) AS answerers,
+       CAST(sum(c.total_count) AS BIGINT) AS answers,
+       CAST(count(g.user_id) AS BIGINT) AS located,
+       CAST(count(g.latitude) AS BIGINT) AS geocoded,
+       CAST(coalesce(sum(CASE WHEN g.latitude IS NOT NULL THEN c.total_count END), 0) AS BIGINT)
+         AS geocoded_answers,
+       count(g.latitude) / count(*) AS geocoded_share
+FROM c LEFT JOIN g ON g.user_id = c.post_ans_user_id AND g.tags_distinct = c.tags_distinct
+GROUP BY c.tags_distinct
+"""
+
+
+def tag_expert_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per tag, how much of its answering community the expert map can show.
+
+    ``answerers`` and ``answers`` count every answerer of the tag; ``located`` those with a
+    usable location that the geocoding service answered, ``geocoded`` those with a point, and
+    ``geocoded_answers`` their answers. Both sides are grouped by (user, tag) already, so
+    the left join is on a unique key.
+    """
+    counts = user_tag_counts_of(spark, root)
+    geo = user_location_geo_of(spark, root).select(
+        F.col("user_id").alias("post_ans_user_id"), "tags_distinct", "latitude")
+    joined = counts.join(geo.withColumn("on_map", F.lit(True)),
+                         ["post_ans_user_id", "tags_distinct"], "left")
+    has_point = F.col("latitude").isNotNull()
+    return (joined.groupBy("tags_distinct")
+            .agg(F.count(F.lit(1)).alias("answerers"),
+                 F.sum("total_count").cast("bigint").alias("answers"),
+                 F.count("on_map").alias("located"),
+                 F.count(F.when(has_point, 1)).alias("geocoded"),
+                 F.coalesce(F.sum(F.when(has_point, F.col("total_count"))), F.lit(0))
+                 .cast("bigint").alias("geocoded_answers"))
+            .withColumn("geocoded_share", F.col("geocoded") / F.col("answerers")))

@@ -17,6 +17,7 @@ CASES = [
     (E.expert_grid_density, E.EXPERT_GRID_DENSITY_SQL),
     (E.experts_by_country, E.EXPERTS_BY_COUNTRY_SQL),
     (E.reputation_size_mix_by_tag, E.REPUTATION_SIZE_MIX_BY_TAG_SQL),
+    (E.tag_expert_summary, E.TAG_EXPERT_SUMMARY_SQL),
 ]
 
 
