@@ -12,10 +12,18 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Adaptive execution re-plans from real shuffle sizes: it merges small partitions and splits a
+# partition that a hot join key (a question with a third of all answers, a location typed by
+# a third of all users) makes several times the median into tasks of the advisory size, even
+# where that costs an extra shuffle.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256MB",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
