@@ -34,14 +34,47 @@ def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
      .partitionBy("batch_id").parquet(path))
 
 
-def _changes(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType(), True)])
+def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     try:
-        return spark.read.schema(full).parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
             raise
-        return spark.createDataFrame([], full)
+        return None
+
+
+def _snapshots(path: str) -> str:
+    return f"{path.rstrip('/')}_snapshots"
+
+
+def _changes(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The change rows that define the table: the newest snapshot (as its last batch) plus
+    every batch after it, or every batch when there is no snapshot."""
+    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType(), True)])
+    changes = _read_or_none(spark, path, full)
+    if changes is None:
+        changes = spark.createDataFrame([], full)
+    snap_schema = T.StructType(list(schema.fields) + [T.StructField("upto", T.LongType(), True)])
+    snaps = _read_or_none(spark, _snapshots(path), snap_schema)
+    if snaps is None:
+        return changes
+    upto = snaps.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return changes
+    base = snaps.where(F.col("upto") == upto).drop("upto").withColumn("batch_id", F.lit(upto))
+    return base.unionByName(changes.where(F.col("batch_id") > upto))
+
+
+def compact(spark: SparkSession, path: str, schema: T.StructType, current: DataFrame) -> str:
+    """Write ``current`` (the table as read now) as a snapshot up to the last batch.
+
+    Later reads start from the newest snapshot and add only the batches after it. Nothing is
+    deleted: older batches and snapshots stay for the owner's retention policy.
+    """
+    upto = next_batch_id(spark, path, schema) - 1
+    target = f"{_snapshots(path)}/upto={upto}"
+    current.select(*[f.name for f in schema.fields]).write.mode("errorifexists").parquet(target)
+    return target
 
 
 def next_batch_id(spark: SparkSession, path: str, schema: T.StructType) -> int:

@@ -116,3 +116,29 @@ def test_stream_expert_map_refresh_matches_batch_table(spark, small, tmp_path):
                 os.rename(p, os.path.join(src, os.path.basename(p)))
         got = S.stream_expert_map_refresh(spark, src, out, globs=globs, max_files_per_trigger=1)
     assert_same_rows(got, E.user_location_geo_of(spark, small).toPandas())
+
+
+def test_compaction_keeps_the_table(spark, small, tmp_path):
+    from answerscope.streaming.changes import compact, latest_rows, summed_rows
+    from answerscope.streaming.jobs import QUESTION_TAGS_YEAR_SCHEMA, USER_TAG_COUNTS_SCHEMA
+    src = str(tmp_path / "src")
+    out = str(tmp_path / "out")
+    paths = split_table(small, "posts", str(tmp_path / "stash"), 4)
+    os.makedirs(src)
+    keys = ["month", "year", "tags_distinct"]
+    for i, p in enumerate(paths):
+        os.rename(p, os.path.join(src, os.path.basename(p)))
+        S.stream_question_tags_year(spark, src, out, glob="*.parquet", max_files_per_trigger=1)
+        S.stream_user_tag_counts(spark, src, out + "_c", glob="*.parquet", max_files_per_trigger=1)
+        if i == 1:
+            table = f"{out}/table"
+            compact(spark, table, QUESTION_TAGS_YEAR_SCHEMA,
+                    latest_rows(spark, table, QUESTION_TAGS_YEAR_SCHEMA, keys))
+            inc = f"{out}_c/increments"
+            compact(spark, inc, USER_TAG_COUNTS_SCHEMA,
+                    summed_rows(spark, inc, USER_TAG_COUNTS_SCHEMA, ["post_ans_user_id", "tags_distinct"], "total_count"))
+    assert_same_rows(latest_rows(spark, f"{out}/table", QUESTION_TAGS_YEAR_SCHEMA, keys),
+                     TR.question_tags_year(spark, small, publish=False).toPandas())
+    assert_same_rows(summed_rows(spark, f"{out}_c/increments", USER_TAG_COUNTS_SCHEMA,
+                                 ["post_ans_user_id", "tags_distinct"], "total_count"),
+                     E.user_tag_counts_of(spark, small).toPandas())
