@@ -8,7 +8,6 @@ Per-user and per-tag figures are grouped aggregates with map-side partial steps.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

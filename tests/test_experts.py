@@ -1,7 +1,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from answerscope.plans import experts as E
 from conftest import assert_same_rows, duck

@@ -5,7 +5,6 @@ import os
 
 import numpy as np
 import pyarrow.parquet as pq
-import pytest
 
 from answerscope.plans import dumps as D
 from answerscope.plans import experts as E

@@ -58,3 +58,13 @@ def test_canonical_tag_trims_unicode_white_space(spark):
     df = spark.createDataFrame([(r,) for r in rows], "t string")
     got = [r.c for r in df.select(canonical_tag("t").alias("c")).collect()]
     assert got == ["python", "python", "py thon", "python", "python\u200b"]
+
+
+def test_publish_is_not_shadowed_by_a_temp_view(spark, small):
+    spark.range(3).createOrReplaceTempView("question_tags_year")
+    try:
+        first = TR.question_tags_year(spark, small).count()
+        second = TR.question_tags_year(spark, small).count()
+    finally:
+        spark.catalog.dropTempView("question_tags_year")
+    assert first == second == len(duck(small, TR.QUESTION_TAGS_YEAR_SQL))
