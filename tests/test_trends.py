@@ -68,3 +68,8 @@ def test_publish_is_not_shadowed_by_a_temp_view(spark, small):
     finally:
         spark.catalog.dropTempView("question_tags_year")
     assert first == second == len(duck(small, TR.QUESTION_TAGS_YEAR_SQL))
+
+
+@pytest.mark.parametrize("fn,kwargs,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_sql_on_odd_rows(spark, odd, fn, kwargs, sql):
+    assert_same_rows(fn(spark, odd, **kwargs), duck(odd, sql))
