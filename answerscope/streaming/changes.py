@@ -101,6 +101,11 @@ def summed_rows(spark: SparkSession, path: str, schema: T.StructType, keys: Sequ
             .where(F.col(value) != 0))
 
 
+def all_rows_with_batch(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Every row of a change table with the ``batch_id`` that wrote it."""
+    return _changes(spark, path, schema)
+
+
 def all_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Every row appended to an append-only change table."""
     return _changes(spark, path, schema).select(*[f.name for f in schema.fields])

@@ -19,8 +19,8 @@ from answerscope.operators import users as U
 from answerscope.session import new_output_dir
 from answerscope.sources import dump_xml as X
 from answerscope.sources.tables import SCHEMAS
-from answerscope.streaming.changes import (all_rows, latest_rows, next_batch_id, run_to_end,
-                                           stream_table, summed_rows, write_batch)
+from answerscope.streaming.changes import (all_rows, all_rows_with_batch, latest_rows, next_batch_id,
+                                           run_to_end, stream_table, summed_rows, write_batch)
 
 _L, _S, _I, _D = T.LongType(), T.StringType(), T.IntegerType(), T.DoubleType()
 
@@ -227,14 +227,19 @@ _SERVING_SCHEMA = T.StructType(list(EXPERT_MAP_SCHEMA.fields) + [T.StructField("
 _MAP_KEYS = ["user_id", "tags_distinct"]
 
 
-def upsert_snapshot(spark: SparkSession, current: DataFrame, path: str) -> DataFrame:
+def upsert_snapshot(spark: SparkSession, current: DataFrame, path: str,
+                    scope: DataFrame | None = None) -> DataFrame:
     """Upsert ``current`` into the keyed change table at ``path`` as one new batch.
 
-    Only rows that changed are written, and keys that disappeared get a tombstone, so the
-    table read back never keeps a stale row. Returns the table as it now stands.
+    ``current`` holds the up-to-date rows of the users in ``scope`` (``user_id``), or of all
+    users when ``scope`` is None. Only rows that changed are written, and keys of those users
+    that disappeared get a tombstone, so the table read back never keeps a stale row. Returns
+    the table as it now stands.
     """
     before = latest_rows(spark, path, _SERVING_SCHEMA, _MAP_KEYS)
     live = before.where(~F.col("deleted")).drop("deleted")
+    if scope is not None:
+        live = live.join(scope, "user_id", "left_semi")
     changed = current.subtract(live).withColumn("deleted", F.lit(False))
     gone = (live.join(current.select(*_MAP_KEYS), _MAP_KEYS, "left_anti")
             .withColumn("deleted", F.lit(True)))
@@ -243,28 +248,47 @@ def upsert_snapshot(spark: SparkSession, current: DataFrame, path: str) -> DataF
     return latest_rows(spark, path, _SERVING_SCHEMA, _MAP_KEYS).where(~F.col("deleted")).drop("deleted")
 
 
+def _changed_since(spark: SparkSession, path: str, schema: T.StructType, first_batch: int) -> DataFrame:
+    """Rows that batches from ``first_batch`` on wrote to the change table at ``path``."""
+    return all_rows_with_batch(spark, path, schema).where(F.col("batch_id") >= first_batch)
+
+
 def stream_expert_map_refresh(spark: SparkSession, root: str, out_dir: str | None = None,
                               globs: dict | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the expert-map serving table current as users, posts and replies arrive.
 
     Three streams keep their own state -- located users (each once), settled coordinates per
-    location, answers per user and tag -- and each refresh joins their current tables and
-    upserts the serving table by (user_id, tags_distinct): changed rows are rewritten,
-    vanished ones get a tombstone. Every stream resumes from its own checkpoint.
+    location, answers per user and tag -- and each resumes from its own checkpoint. A refresh
+    then recomputes only the users this run touched: new located users, users whose location's
+    settlement changed, and users with new answer credits. Their rows are upserted into the
+    serving table by (user_id, tags_distinct); vanished rows get a tombstone.
     """
     out_dir = out_dir or new_output_dir(spark, "stream_expert_map")
     globs = globs or {}
+    paths = {"users": f"{out_dir}/users", "geo": f"{out_dir}/geo/coordinates",
+             "counts": f"{out_dir}/counts/increments"}
+    schemas = {"users": USERS_SCHEMA, "geo": COORDINATES_SCHEMA, "counts": USER_TAG_COUNTS_SCHEMA}
+    first = {k: next_batch_id(spark, paths[k], schemas[k]) for k in paths}
     members = stream_table(spark, root, "members", globs.get("members"), max_files_per_trigger)
     users = U.located_users(members)
     run_to_end(users.writeStream.foreachBatch(
-        lambda df, bid: write_batch(df, bid, f"{out_dir}/users")), f"{out_dir}/checkpoint_users")
+        lambda df, bid: write_batch(df, bid, paths["users"])), f"{out_dir}/checkpoint_users")
     coords = stream_geocode_merge(spark, root, f"{out_dir}/geo", globs.get("geo_replies"),
                                   max_files_per_trigger)
     counts = stream_user_tag_counts(spark, root, f"{out_dir}/counts", globs.get("posts"),
                                     max_files_per_trigger)
-    located = all_rows(spark, f"{out_dir}/users", USERS_SCHEMA).dropDuplicates(["user_id"])
-    joined = located.join(coords.select("user_location", "latitude", "longitude"), "user_location")
-    current = (joined.join(counts, joined["user_id"] == counts["post_ans_user_id"])
+    located = all_rows(spark, paths["users"], USERS_SCHEMA).dropDuplicates(["user_id"])
+    moved = _changed_since(spark, paths["geo"], COORDINATES_SCHEMA, first["geo"]).select("user_location")
+    scope = (_changed_since(spark, paths["users"], USERS_SCHEMA, first["users"]).select("user_id")
+             .union(located.join(moved, "user_location", "left_semi").select("user_id"))
+             .union(_changed_since(spark, paths["counts"], USER_TAG_COUNTS_SCHEMA, first["counts"])
+                    .select(F.col("post_ans_user_id").alias("user_id")))
+             .distinct())
+    touched = located.join(scope, "user_id", "left_semi")
+    joined = touched.join(coords.select("user_location", "latitude", "longitude"), "user_location")
+    scoped_counts = counts.join(scope.select(F.col("user_id").alias("post_ans_user_id")),
+                                "post_ans_user_id", "left_semi")
+    current = (joined.join(scoped_counts, joined["user_id"] == scoped_counts["post_ans_user_id"])
                .select(*[f.name for f in EXPERT_MAP_SCHEMA.fields]))
-    return upsert_snapshot(spark, current, f"{out_dir}/serving")
+    return upsert_snapshot(spark, current, f"{out_dir}/serving", scope)
