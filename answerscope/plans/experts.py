@@ -308,6 +308,17 @@ def approx_distinct_answerers_per_tag(spark: SparkSession, root: str, rsd: float
             .agg(F.approx_count_distinct("post_ans_user_id", rsd).cast("double").alias("answerers")))
 
 
+SIMILAR_TAGS_BY_ANSWERERS_SQL = f"""
+WITH c AS (SELECT post_ans_user_id AS u, tags_distinct AS t FROM ({USER_TAG_COUNTS_SQL}) x),
+n AS (SELECT t, count(*) AS n FROM c GROUP BY t HAVING count(*) >= 20),
+e AS (SELECT c.u, c.t, n.n FROM c JOIN n ON c.t = n.t),
+s AS (SELECT a.t AS tag_a, b.t AS tag_b, count(*) AS shared, any_value(a.n) AS na, any_value(b.n) AS nb
+      FROM e a JOIN e b ON a.u = b.u AND a.t < b.t GROUP BY a.t, b.t)
+SELECT tag_a, tag_b, CAST(shared AS BIGINT) AS shared, shared / (na + nb - shared) AS jaccard
+FROM s WHERE shared / (na + nb - shared) >= 0.1
+"""
+
+
 def similar_tags_by_answerers(spark: SparkSession, root: str, min_answerers: int = 20,
                               min_jaccard: float = 0.1) -> DataFrame:
     """Pairs of tags whose answerer sets overlap with Jaccard similarity >= ``min_jaccard``,

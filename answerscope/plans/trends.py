@@ -108,6 +108,13 @@ def tag_trend(spark: SparkSession, root: str, tag: str | None = "python") -> Dat
             .orderBy(F.col("year").asc_nulls_last()))
 
 
+TAG_OPTIONS_SQL = f"""
+SELECT DISTINCT tags_distinct AS label, tags_distinct AS value
+FROM ({QUESTION_TAGS_YEAR_SQL}) m
+WHERE tags_distinct IN ({", ".join("'" + t + "'" for t in DEFAULT_TAG_ALLOWLIST)})
+"""
+
+
 def tag_options(spark: SparkSession, root: str,
                 allowlist: Sequence[str] = tuple(DEFAULT_TAG_ALLOWLIST)) -> DataFrame:
     """Allow-listed tags that occur on questions, as dropdown ``label, value`` pairs."""

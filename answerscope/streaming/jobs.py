@@ -16,6 +16,7 @@ from answerscope.functions.tags import split_tags
 from answerscope.operators import geocode as G
 from answerscope.operators import posts as P
 from answerscope.operators import users as U
+from answerscope.plans.locations import LOCATED_USERS_SQL
 from answerscope.session import new_output_dir
 from answerscope.sources import dump_xml as X
 from answerscope.sources.tables import SCHEMAS
@@ -127,6 +128,12 @@ def stream_user_tag_counts(spark: SparkSession, root: str, out_dir: str | None =
                        "total_count")
 
 
+NEW_LOOKUP_LOCATIONS_SQL = f"""
+SELECT user_location, min(user_id) AS first_user_id, CAST(count(*) AS BIGINT) AS users
+FROM ({LOCATED_USERS_SQL}) u GROUP BY user_location
+"""
+
+
 def stream_new_lookup_locations(spark: SparkSession, root: str, out_dir: str | None = None,
                                 glob: str | None = None, max_files_per_trigger: int | None = None
                                 ) -> DataFrame:

@@ -24,3 +24,8 @@ def test_similar_tags_match_brute_force(spark, small, min_answerers, min_jaccard
     got = E.similar_tags_by_answerers(spark, small, min_answerers, min_jaccard).toPandas()
     rows = sorted((r.tag_a, r.tag_b, r.shared, round(r.jaccard, 9)) for r in got.itertuples())
     assert rows == brute(small, min_answerers, min_jaccard)
+
+
+def test_similar_tags_match_sql(spark, small):
+    from conftest import assert_same_rows
+    assert_same_rows(E.similar_tags_by_answerers(spark, small), duck(small, E.SIMILAR_TAGS_BY_ANSWERERS_SQL))

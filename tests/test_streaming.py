@@ -73,6 +73,8 @@ def test_stream_new_lookup_locations_queues_each_once(spark, small, tmp_path):
     want = users.groupby("user_location").user_id.agg(["min", "count"]).reset_index()
     want.columns = ["user_location", "first_user_id", "users"]
     assert_same_rows(spark.createDataFrame(got), want)
+    from conftest import duck
+    assert_same_rows(spark.createDataFrame(got), duck(small, S.NEW_LOOKUP_LOCATIONS_SQL))
     queue = S.lookup_queue(spark, out_holder["out"]).toPandas()
     assert sorted(queue.user_location) == sorted(want.user_location)
 

@@ -14,6 +14,7 @@ CASES = [
     (TR.tag_pair_counts, {}, TR.TAG_PAIR_COUNTS_SQL),
     (TR.unanswered_questions_by_tag, {}, TR.UNANSWERED_QUESTIONS_BY_TAG_SQL),
     (TR.tag_spelling_variants, {}, TR.TAG_SPELLING_VARIANTS_SQL),
+    (TR.tag_options, {}, TR.TAG_OPTIONS_SQL),
 ]
 
 
