@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from answerscope.operators.broadcast import broadcast_if_bounded
 from answerscope.session import work_dir
 
 
@@ -40,7 +41,7 @@ def value_at_rank(values: DataFrame, keys: Sequence[str], value: str, targets: D
              .where((F.col("_k") > F.col("_lo")) & (F.col("_k") <= F.col("_hi")))
              .select(*keys, "_part", (F.col("_k") - F.col("_lo")).alias("_local")))
     local = Window.partitionBy(*keys, "_part").orderBy(value)
-    return (ranged.join(picks, [*keys, "_part"])
+    return (ranged.join(broadcast_if_bounded(picks), [*keys, "_part"])
             .withColumn("_rn", F.row_number().over(local))
             .where(F.col("_rn") == F.col("_local"))
             .select(*keys, value))

@@ -38,8 +38,10 @@ def drop_copies(df: DataFrame, key: str, joined_on_key: bool = False) -> DataFra
     De-duplicating on the key leaves the rows hash-partitioned by it, so a following join on
     the key needs no further shuffle; with only fixed-width columns besides the key it is also
     a hash aggregate. A string or nested column turns it into a sort-based aggregate, whose
-    sort a following sort-merge join on the key reuses (``joined_on_key``); otherwise such
-    rows are made distinct as whole rows, which stays hash-based. All forms combine copies
+    sort a following sort-merge join on the key reuses (``joined_on_key``) -- but only use that
+    when the join key cannot be hot, since adaptive execution splits skewed join partitions only
+    between two plain shuffles. Otherwise such rows are made distinct as whole rows, which stays
+    hash-based. All forms combine copies
     map-side before the shuffle, so even a key copied into a third of all rows is collapsed
     in every task.
     """
@@ -77,7 +79,9 @@ def answers_with_question(posts: DataFrame, answer_cols=("owner_user_id",),
     drop out.
     """
     answers = select_answers(posts, "parent_id", *answer_cols)
-    questions = select_questions(posts, *question_cols, tagged=tagged, joined_on_id=True).select(
+    # Both join inputs stay plain shuffles on the key, so adaptive execution can split the
+    # partition of a question that draws a large share of all answers.
+    questions = select_questions(posts, *question_cols, tagged=tagged).select(
         F.col("post_id").alias("q_post_id"), *[F.col(c).alias(f"q_{c}") for c in question_cols])
     return answers.join(questions, answers["parent_id"] == questions["q_post_id"], "inner")
 

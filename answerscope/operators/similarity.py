@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from answerscope.operators.broadcast import broadcast_if_bounded
 from answerscope.operators.order_stats import value_at_rank
 
 
@@ -29,14 +30,16 @@ def jaccard_pairs(memberships: DataFrame, group: str, member: str, min_jaccard:
         raise ValueError("min_jaccard must lie in (0, 1]")
     t = float(min_jaccard)
     rows = memberships.select(F.col(group).alias("g"), F.col(member).alias("m")).distinct()
-    sizes = rows.groupBy("g").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_size)
+    sizes = broadcast_if_bounded(
+        rows.groupBy("g").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_size))
     rows = rows.join(sizes, "g")
     freq = rows.groupBy("m").agg(F.count(F.lit(1)).alias("f"))
     ordered = rows.join(freq, "m").withColumn("o", F.struct("f", "m"))
     # Prefix length per group: n - ceil(t * n) + 1, guarded against float rounding.
     prefix_len = (F.col("n") - F.ceil(F.col("n") * F.lit(t) - F.lit(1e-9)) + 1).cast("long")
     targets = sizes.select("g", prefix_len.alias("k"))
-    cutoff = value_at_rank(ordered.select("g", "o"), ["g"], "o", targets).withColumnRenamed("o", "cut")
+    cutoff = broadcast_if_bounded(
+        value_at_rank(ordered.select("g", "o"), ["g"], "o", targets).withColumnRenamed("o", "cut"))
     prefix = ordered.join(cutoff, "g").where(F.col("o") <= F.col("cut")).select("g", "m", "n")
     left = prefix.select(F.col("g").alias("a"), "m", F.col("n").alias("na"))
     right = prefix.select(F.col("g").alias("b"), "m", F.col("n").alias("nb"))

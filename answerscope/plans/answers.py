@@ -201,6 +201,8 @@ def first_answer_delay_by_tag(spark: SparkSession, root: str) -> DataFrame:
     range partitioning so that a very large tag is ranked across many tasks.
     """
     posts = _posts(spark, root)
+    # The other side holds one row per question, so no key is hot and the join may reuse the
+    # de-duplication's shuffle and sort.
     questions = (P.select_questions(posts, "tags", "creation_date", joined_on_id=True)
                  .where(F.col("creation_date").isNotNull()))
     first = (P.select_answers(posts, "parent_id", "creation_date", owned=False)
@@ -253,7 +255,7 @@ SELECT * FROM r WHERE reason IS NOT NULL
 
 def orphan_answers_of(posts: DataFrame) -> DataFrame:
     answers = P.select_answers(posts, "owner_user_id", "parent_id", owned=False)
-    parents = P.distinct_posts(posts.select("post_id", "post_type_id", "tags"), joined_on_id=True).select(
+    parents = P.distinct_posts(posts.select("post_id", "post_type_id", "tags")).select(
         F.col("post_id").alias("p_id"), F.col("post_type_id").alias("p_type"),
         F.col("tags").alias("p_tags"))
     reason = (F.when(F.col("owner_user_id").isNull(), F.lit("no_owner"))

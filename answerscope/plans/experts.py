@@ -86,7 +86,10 @@ JOIN ({USER_TAG_COUNTS_SQL}) c ON c.post_ans_user_id = u.user_id
 def user_location_geo_of(spark: SparkSession, root: str) -> DataFrame:
     """Located answerers with settled coordinates and answer counts per tag (not published)."""
     users = located_users_of(spark, root)
-    coords = settled_replies_of(spark, root).select("user_location", "latitude", "longitude")
+    # One row per location: shipped to every task when its size allows, so a location typed by
+    # a large share of all users never gathers them into one join task.
+    coords = broadcast_if_bounded(
+        settled_replies_of(spark, root).select("user_location", "latitude", "longitude"))
     counts = user_tag_counts_of(spark, root)
     located = users.join(coords, "user_location")
     return (located.join(counts, located["user_id"] == counts["post_ans_user_id"])

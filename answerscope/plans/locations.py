@@ -253,8 +253,8 @@ def geocode_batch_report(spark: SparkSession, root: str) -> DataFrame:
 def location_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Users by location quality: missing, short, special, then hit, miss or unsent."""
     members = drop_copies(_members(spark, root).select("user_id", "location"), "user_id")
-    settled = settled_replies_of(spark, root).select(
-        F.col("user_location").alias("location"), "status")
+    settled = broadcast_if_bounded(settled_replies_of(spark, root).select(
+        F.col("user_location").alias("location"), "status"))
     cat = (members.join(settled, "location", "left")
            .select(F.coalesce(rejection_reason("location"),
                               F.when(F.col("status") == G.OK, F.lit("hit"))
@@ -279,8 +279,8 @@ FROM m LEFT JOIN s ON s.user_location = m.location GROUP BY 1
 
 def users_with_coordinates_of(spark: SparkSession, root: str) -> DataFrame:
     users = located_users_of(spark, root)
-    settled = settled_replies_of(spark, root).select("user_location", "latitude", "longitude",
-                                                     "status")
+    settled = broadcast_if_bounded(settled_replies_of(spark, root).select(
+        "user_location", "latitude", "longitude", "status"))
     return users.join(settled, "user_location").select(*U.USER_OUTPUT, "latitude", "longitude",
                                                        "status")
 
