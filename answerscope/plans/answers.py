@@ -278,13 +278,18 @@ def orphan_answers(spark: SparkSession, root: str, out_dir: str | None = None) -
 def duplicate_post_report(spark: SparkSession, root: str) -> DataFrame:
     """Post ids delivered more than once, whether every copy is identical, and their type.
 
-    Copies compare whole rows through the smallest and largest row per id, kept map-side, so
-    the report never gathers all copies of a hot id in one place.
+    Repeated ids are found from the id column alone, so whole rows (bodies included) are
+    shuffled only for ids that occur more than once. Their copies are compared through the
+    smallest and largest row per id, kept map-side, so the report never gathers all copies of
+    a hot id in one place.
     """
     posts = read_table(spark, root, "posts")
+    repeated = (posts.groupBy("post_id").agg(F.count(F.lit(1)).alias("copies"))
+                .where(F.col("copies") > 1))
     row = F.struct(*[F.col(f.name) for f in SCHEMAS["posts"].fields])
-    per_id = posts.groupBy("post_id").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(row).alias("lo"), F.max(row).alias("hi"))
+    per_id = (posts.join(repeated.select("post_id"), "post_id", "left_semi")
+              .groupBy("post_id").agg(
+                  F.count(F.lit(1)).alias("copies"), F.min(row).alias("lo"), F.max(row).alias("hi")))
     identical = F.col("lo") == F.col("hi")
     return (per_id.where(F.col("copies") > 1)
             .select("post_id", "copies", identical.alias("identical"),
