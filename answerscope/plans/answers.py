@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from answerscope.functions.tags import split_tags
 from answerscope.operators import posts as P
+from answerscope.operators.broadcast import broadcast_if_bounded
 from answerscope.operators.order_stats import value_at_rank
 from answerscope.plans.experts import USER_TAG_COUNTS_SQL, user_tag_counts_of
 from answerscope.plans.trends import TAG_YEAR_TOTALS_SQL, tag_year_totals_of
@@ -337,7 +338,7 @@ def approx_top_tags_per_year(spark: SparkSession, root: str, min_share: float =
     sketch would, without its error.
     """
     totals = tag_year_totals_of(_posts(spark, root)).where(F.col("year").isNotNull())
-    per_year = totals.groupBy("year").agg(F.sum("questions").alias("year_total"))
+    per_year = broadcast_if_bounded(totals.groupBy("year").agg(F.sum("questions").alias("year_total")))
     return (totals.join(per_year, "year")
             .where(F.col("questions") >= F.lit(min_share) * F.col("year_total"))
             .select("year", "tags_distinct", "questions"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from answerscope.functions.tags import canonical_tag, split_tags
 from answerscope.operators import posts as P
+from answerscope.operators.broadcast import broadcast_if_bounded
 from answerscope.sources.serving import publish_table
 from answerscope.sources.tables import read_table
 
@@ -170,9 +171,10 @@ def tag_share_by_year(spark: SparkSession, root: str) -> DataFrame:
     t = P.distinct_question_tags(posts, "creation_date")
     per_tag = (t.groupBy(F.year("creation_date").alias("year"), "tag")
                .agg(F.count(F.lit(1)).alias("questions")))
-    per_year = (P.select_questions(posts, "creation_date")
-                .groupBy(F.year("creation_date").alias("year"))
-                .agg(F.count(F.lit(1)).alias("year_questions")))
+    per_year = broadcast_if_bounded(
+        P.select_questions(posts, "creation_date")
+        .groupBy(F.year("creation_date").alias("year"))
+        .agg(F.count(F.lit(1)).alias("year_questions")))
     return (per_tag.join(per_year, "year")
             .select("year", "tag", "questions", "year_questions",
                     (F.col("questions") / F.col("year_questions")).alias("share")))
