@@ -41,9 +41,8 @@ def drop_copies(df: DataFrame, key: str, joined_on_key: bool = False) -> DataFra
     sort a following sort-merge join on the key reuses (``joined_on_key``) -- but only use that
     when the join key cannot be hot, since adaptive execution splits skewed join partitions only
     between two plain shuffles. Otherwise such rows are made distinct as whole rows, which stays
-    hash-based. All forms combine copies
-    map-side before the shuffle, so even a key copied into a third of all rows is collapsed
-    in every task.
+    hash-based. All forms combine copies map-side before the shuffle, so even a key copied into
+    a third of all rows is collapsed in every task.
     """
     others = [f for f in df.schema.fields if f.name != key]
     if joined_on_key or all(isinstance(f.dataType, _FIXED_WIDTH) for f in others):
@@ -79,9 +78,14 @@ def answers_with_question(posts: DataFrame, answer_cols=("owner_user_id",),
     drop out.
     """
     answers = select_answers(posts, "parent_id", *answer_cols)
-    # Both join inputs stay plain shuffles on the key, so adaptive execution can split the
+    # Questions are made distinct as whole rows (exact, since copies repeat the whole row), so
+    # both join inputs are plain shuffles on the key and adaptive execution can split the
     # partition of a question that draws a large share of all answers.
-    questions = select_questions(posts, *question_cols, tagged=tagged).select(
+    cond = F.col("post_type_id") == QUESTION
+    if tagged:
+        cond = cond & F.col("tags").isNotNull()
+    question_rows = posts.where(cond).select(*dict.fromkeys(["post_id", *question_cols]))
+    questions = question_rows.distinct().select(
         F.col("post_id").alias("q_post_id"), *[F.col(c).alias(f"q_{c}") for c in question_cols])
     return answers.join(questions, answers["parent_id"] == questions["q_post_id"], "inner")
 
