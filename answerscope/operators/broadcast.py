@@ -17,3 +17,28 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_RO
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def lookup_join(big: DataFrame, lookup: DataFrame, key: str, how: str = "inner",
+                max_rows: int = DEFAULT_MAX_BROADCAST_ROWS, hot_share: float = 0.001) -> DataFrame:
+    """Join ``big`` to ``lookup`` (at most one row per ``key``) without a hot-key task.
+
+    A lookup of at most ``max_rows`` rows is broadcast. A larger one is shuffle-joined, except
+    for the keys of ``big`` that each hold more than ``hot_share`` of its rows -- at most
+    1 / ``hot_share`` of them -- whose rows are joined against a broadcast of just their lookup
+    rows. ``how`` is ``inner`` or ``left``; rows with a null key keep the join's semantics.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("how must be inner or left")
+    if lookup.limit(max_rows + 1).count() <= max_rows:
+        return big.join(F.broadcast(lookup), key, how)
+    total = big.count()
+    hot = [r[0] for r in (big.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+                          .where(F.col(key).isNotNull() & (F.col("n") > F.lit(hot_share * total)))
+                          .select(key).collect())]
+    if not hot:
+        return big.join(lookup, key, how)
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    cold = big.where(~is_hot).join(lookup.where(~is_hot), key, how)
+    warm = big.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, how)
+    return cold.unionByName(warm)

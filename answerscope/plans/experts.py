@@ -22,7 +22,7 @@ from answerscope.functions.markers import answer_count_size as answer_size_col
 from answerscope.functions.markers import hover_label, reputation_size
 from answerscope.operators import posts as P
 from answerscope.operators import users as U
-from answerscope.operators.broadcast import broadcast_if_bounded
+from answerscope.operators.broadcast import broadcast_if_bounded, lookup_join
 from answerscope.operators.similarity import jaccard_pairs
 from answerscope.plans.locations import LOCATED_USERS_SQL, SETTLE_GEOCODE_REPLIES_SQL
 from answerscope.plans.locations import located_users_of, settled_replies_of
@@ -86,12 +86,11 @@ JOIN ({USER_TAG_COUNTS_SQL}) c ON c.post_ans_user_id = u.user_id
 def user_location_geo_of(spark: SparkSession, root: str) -> DataFrame:
     """Located answerers with settled coordinates and answer counts per tag (not published)."""
     users = located_users_of(spark, root)
-    # One row per location: shipped to every task when its size allows, so a location typed by
-    # a large share of all users never gathers them into one join task.
-    coords = broadcast_if_bounded(
-        settled_replies_of(spark, root).select("user_location", "latitude", "longitude"))
+    # One row per location, joined so that a location typed by a large share of all users
+    # never gathers them into one task.
+    coords = settled_replies_of(spark, root).select("user_location", "latitude", "longitude")
     counts = user_tag_counts_of(spark, root)
-    located = users.join(coords, "user_location")
+    located = lookup_join(users, coords, "user_location")
     return (located.join(counts, located["user_id"] == counts["post_ans_user_id"])
             .select(*GEO_COLUMNS))
 

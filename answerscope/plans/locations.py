@@ -17,7 +17,7 @@ from answerscope.functions.locations import is_numeric_location, lookup_key, rej
 from answerscope.operators import geocode as G
 from answerscope.operators import geocode_client as GC
 from answerscope.operators import users as U
-from answerscope.operators.broadcast import broadcast_if_bounded
+from answerscope.operators.broadcast import broadcast_if_bounded, lookup_join
 from answerscope.operators.posts import drop_copies
 from answerscope.session import new_output_dir
 from answerscope.sources.files import read_parquet, write_parquet
@@ -253,9 +253,9 @@ def geocode_batch_report(spark: SparkSession, root: str) -> DataFrame:
 def location_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Users by location quality: missing, short, special, then hit, miss or unsent."""
     members = drop_copies(_members(spark, root).select("user_id", "location"), "user_id")
-    settled = broadcast_if_bounded(settled_replies_of(spark, root).select(
-        F.col("user_location").alias("location"), "status"))
-    cat = (members.join(settled, "location", "left")
+    settled = settled_replies_of(spark, root).select(
+        F.col("user_location").alias("location"), "status")
+    cat = (lookup_join(members, settled, "location", "left")
            .select(F.coalesce(rejection_reason("location"),
                               F.when(F.col("status") == G.OK, F.lit("hit"))
                               .when(F.col("status").isNotNull(), F.lit("miss"))
@@ -279,9 +279,9 @@ FROM m LEFT JOIN s ON s.user_location = m.location GROUP BY 1
 
 def users_with_coordinates_of(spark: SparkSession, root: str) -> DataFrame:
     users = located_users_of(spark, root)
-    settled = broadcast_if_bounded(settled_replies_of(spark, root).select(
-        "user_location", "latitude", "longitude", "status"))
-    return users.join(settled, "user_location").select(*U.USER_OUTPUT, "latitude", "longitude",
+    settled = settled_replies_of(spark, root).select(
+        "user_location", "latitude", "longitude", "status")
+    return lookup_join(users, settled, "user_location").select(*U.USER_OUTPUT, "latitude", "longitude",
                                                        "status")
 
 

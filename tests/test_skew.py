@@ -50,3 +50,24 @@ def test_hot_question_join_is_split_and_exact(spark):
     assert sum(v for (u, t), v in got.items() if t == "hot") == 20_000
     assert got[(0, "hot")] == 40 and got[(0, "x")] == 40
     assert sum(v for (u, t), v in got.items() if t == "cold") == 99
+
+
+def test_lookup_join_splits_hot_keys_beyond_the_bound(spark):
+    from answerscope.operators.broadcast import lookup_join
+    # Made-up users: a third typed one location, the rest spread; some have no location.
+    users = spark.range(3000).select(
+        F.col("id").alias("user_id"),
+        F.when(F.col("id") % 3 == 0, F.lit("Hot City"))
+        .when(F.col("id") % 7 == 0, F.lit(None))
+        .otherwise(F.concat(F.lit("town "), (F.col("id") % 50).cast("string"))).alias("loc"))
+    lookup = spark.range(60).select(
+        F.when(F.col("id") == 0, F.lit("Hot City")).otherwise(
+            F.concat(F.lit("town "), F.col("id").cast("string"))).alias("loc"),
+        F.col("id").cast("double").alias("lat"))
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple((v is None, str(v)) for v in r))
+
+    for how in ("inner", "left"):
+        want = rows(users.join(lookup, "loc", how))
+        assert rows(lookup_join(users, lookup, "loc", how, max_rows=10, hot_share=0.1)) == want
+        assert rows(lookup_join(users, lookup, "loc", how)) == want
