@@ -22,7 +22,7 @@ from answerscope.functions.markers import answer_count_size as answer_size_col
 from answerscope.functions.markers import hover_label, reputation_size
 from answerscope.operators import posts as P
 from answerscope.operators import users as U
-from answerscope.operators.broadcast import broadcast_if_bounded, lookup_join
+from answerscope.operators.broadcast import lookup_join
 from answerscope.operators.similarity import jaccard_pairs
 from answerscope.plans.locations import LOCATED_USERS_SQL, SETTLE_GEOCODE_REPLIES_SQL
 from answerscope.plans.locations import located_users_of, settled_replies_of
@@ -242,10 +242,10 @@ GROUP BY 1, 2, 3
 
 def experts_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Located answerers and their answers per tag and country of the gazetteer match."""
-    places = broadcast_if_bounded(read_table(spark, root, "places", ["place_key", "country"]))
+    places = read_table(spark, root, "places", ["place_key", "country"])
     users = located_users_of(spark, root).select(
         "user_id", lookup_key("user_location").alias("place_key"))
-    with_country = users.join(places, "place_key")
+    with_country = lookup_join(users, places, "place_key")
     counts = user_tag_counts_of(spark, root)
     joined = with_country.join(counts, with_country["user_id"] == counts["post_ans_user_id"])
     return (joined.groupBy("tags_distinct", "country")

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from answerscope.functions.geo import unit_vector
 from answerscope.functions.locations import lookup_key
-from answerscope.operators.broadcast import broadcast_if_bounded
+from answerscope.operators.broadcast import broadcast_if_bounded, lookup_join
 from answerscope.plans.experts import user_location_geo_of
 from answerscope.plans.locations import located_users_of
 from answerscope.sources.tables import read_table
@@ -81,17 +81,18 @@ def infer_location_country(spark: SparkSession, root: str, min_confidence: float
     word-pair counts of the location text: one counting pass, and a model of one count per
     feature and country. A prediction below ``min_confidence`` abstains.
     """
-    places = broadcast_if_bounded(read_table(spark, root, "places", ["place_key", "country"]))
+    places = read_table(spark, root, "places", ["place_key", "country"])
     users = located_users_of(spark, root).select(
         "user_id", "user_location", lookup_key("user_location").alias("text"))
-    labelled = users.join(places, users["text"] == places["place_key"]).drop("place_key")
+    labelled = lookup_join(users, places.withColumnRenamed("place_key", "text"), "text")
     holdout = F.col("user_id") % 5 == 0
     held_texts = labelled.where(holdout).select("text").distinct()
     gazetteer = (places.select(F.col("place_key").alias("text"), "country")
                  .join(held_texts, "text", "left_anti"))
     train = labelled.where(~holdout).select("text", "country").unionByName(gazetteer)
+    keys = places.select(F.col("place_key").alias("text"))
     score = (labelled.where(holdout).drop("country").withColumn("holdout", F.lit(True))
-             .unionByName(users.join(places, users["text"] == places["place_key"], "left_anti")
+             .unionByName(users.join(broadcast_if_bounded(keys), "text", "left_anti")
                           .withColumn("holdout", F.lit(False))))
     label_index = StringIndexer(inputCol="country", outputCol="label", handleInvalid="skip")
     stages = [
