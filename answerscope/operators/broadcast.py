@@ -4,33 +4,61 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-# Row bound under which a lookup table is shipped to every task instead of shuffled.
+# Bounds under which a lookup table is shipped to every task instead of shuffled: both its row
+# count and its estimated in-memory size must fit.
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` for a shuffle join.
+def _row_bytes(df: DataFrame):
+    """Estimated in-memory bytes of one row: a word per value, plus the actual length of strings
+    and binaries and the JSON length of nested values."""
+    size = F.lit(8 * len(df.schema.fields)).cast("long")
+    for field in df.schema.fields:
+        column = F.col(field.name)
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            size = size + F.coalesce(F.octet_length(column), F.lit(0))
+        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            size = size + F.coalesce(F.octet_length(F.to_json(column)), F.lit(0))
+    return size
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap however large ``df`` is.
+
+def is_bounded(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+               max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows taking at most ``max_bytes`` in all.
+
+    One job over at most ``max_rows + 1`` rows, so the check stays cheap however large ``df`` is.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    rows, size = (df.limit(max_rows + 1)
+                  .agg(F.count(F.lit(1)), F.coalesce(F.sum(_row_bytes(df)), F.lit(0)))
+                  .first())
+    return rows <= max_rows and size <= max_bytes
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                         max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
+    """``broadcast(df)`` when it is within ``max_rows`` rows and ``max_bytes`` bytes, else ``df``
+    for a shuffle join."""
+    if is_bounded(df, max_rows, max_bytes):
         return F.broadcast(df)
     return df
 
 
 def lookup_join(big: DataFrame, lookup: DataFrame, key: str, how: str = "inner",
-                max_rows: int = DEFAULT_MAX_BROADCAST_ROWS, hot_share: float = 0.001) -> DataFrame:
+                max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES, hot_share: float = 0.001) -> DataFrame:
     """Join ``big`` to ``lookup`` (at most one row per ``key``) without a hot-key task.
 
-    A lookup of at most ``max_rows`` rows is broadcast. A larger one is shuffle-joined, except
-    for the keys of ``big`` that each hold more than ``hot_share`` of its rows -- at most
-    1 / ``hot_share`` of them -- whose rows are joined against a broadcast of just their lookup
-    rows. ``how`` is ``inner`` or ``left``; rows with a null key keep the join's semantics.
+    A lookup within ``max_rows`` rows and ``max_bytes`` bytes is broadcast. A larger one is
+    shuffle-joined, except for the keys of ``big`` that each hold more than ``hot_share`` of its
+    rows -- at most 1 / ``hot_share`` of them -- whose rows are joined against a broadcast of just
+    their lookup rows. ``how`` is ``inner`` or ``left``; rows with a null key keep the join's semantics.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be inner or left")
-    if lookup.limit(max_rows + 1).count() <= max_rows:
+    if is_bounded(lookup, max_rows, max_bytes):
         return big.join(F.broadcast(lookup), key, how)
     total = big.count()
     hot = [r[0] for r in (big.groupBy(key).agg(F.count(F.lit(1)).alias("n"))

@@ -71,3 +71,32 @@ def test_lookup_join_splits_hot_keys_beyond_the_bound(spark):
         want = rows(users.join(lookup, "loc", how))
         assert rows(lookup_join(users, lookup, "loc", how, max_rows=10, hot_share=0.1)) == want
         assert rows(lookup_join(users, lookup, "loc", how)) == want
+
+
+def test_broadcast_bound_counts_bytes_as_well_as_rows(spark):
+    from answerscope.operators.broadcast import broadcast_if_bounded, is_bounded, lookup_join
+    # Made-up lookup: 100 rows, each with a 1,000-byte text, about 100 KB in all.
+    wide = spark.range(100).select(F.col("id").alias("k"), F.repeat(F.lit("x"), 1000).alias("text"))
+    assert is_bounded(wide, max_rows=100, max_bytes=200_000)
+    assert not is_bounded(wide, max_rows=99, max_bytes=200_000)
+    assert not is_bounded(wide, max_rows=100, max_bytes=50_000)
+    assert is_bounded(wide.where(F.lit(False)), max_rows=0, max_bytes=0)
+
+    def plan(df):
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            df.explain()
+        return out.getvalue()
+
+    big = spark.range(1000).select((F.col("id") % 100).alias("k"))
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in plan(big.join(broadcast_if_bounded(wide, max_bytes=200_000), "k"))
+        assert "BroadcastHashJoin" not in plan(big.join(broadcast_if_bounded(wide, max_bytes=50_000), "k"))
+        # No key holds half of big's rows, so none is split out for a broadcast of its rows.
+        joined = lookup_join(big, wide, "k", max_bytes=50_000, hot_share=0.5)
+        assert "BroadcastHashJoin" not in plan(joined)
+        assert joined.count() == 1000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
