@@ -1,9 +1,10 @@
 """Iterative ranking on a weighted directed graph, as DataFrame joins and aggregates.
 
 Each iteration joins the edges with the current scores on the source node and sums the
-contributions per target. The edges are hash-partitioned by source once and pinned by a
-checkpoint, and the scores are kept in the same partitioning, so an iteration shuffles only
-the per-target contributions, pre-aggregated map-side. Sources holding more than a small share
+contributions per target. The edges are written once as a table bucketed by source, so no
+iteration shuffles or sorts them: an iteration shuffles only the scores (one row per node) into
+the buckets, where they are the build side of a hash join, and the per-target contributions,
+pre-aggregated map-side. Sources holding more than a small share
 of all edges -- so few that their scores can be broadcast -- have their edges spread evenly
 over all partitions instead and are joined against a broadcast of just their scores, so no
 task holds a hot source's edges alone. Lineage is cut by a reliable checkpoint
@@ -13,10 +14,22 @@ one job whose result is two numbers (total change, dangling mass), never the sco
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from answerscope.session import work_dir
+from answerscope.session import new_output_dir, work_dir
+
+
+def _bucketed(df: DataFrame, key: str, buckets: int) -> tuple[DataFrame, str]:
+    """``df`` written once under the work folder as a table bucketed by ``key``, and the table's
+    name. Reads of the table carry its hash partitioning, so joins on ``key`` do not shuffle it."""
+    spark = df.sparkSession
+    name = f"pagerank_steps_{uuid.uuid4().hex}"
+    (df.repartition(buckets, key).write.bucketBy(buckets, key)
+     .option("path", new_output_dir(spark, "pagerank_steps")).saveAsTable(name))
+    return spark.table(name), name
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
@@ -50,10 +63,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
     hot = [r.src for r in (all_steps.groupBy("src").agg(F.count(F.lit(1)).alias("k"))
                            .where(F.col("k") > F.lit(share * total)).select("src").collect())]
     is_hot = F.col("src").isin(hot) if hot else F.lit(False)
-    steps = all_steps.where(~is_hot).repartition(parts, "src").checkpoint()
+    steps, steps_table = _bucketed(all_steps.where(~is_hot), "src", parts)
     hot_steps = all_steps.where(is_hot).repartition(parts).checkpoint() if hot else None
     n = nodes.count()
     if n == 0:
+        spark.sql(f"DROP TABLE IF EXISTS {steps_table}")
         return nodes.withColumn("score", F.lit(None).cast("double"))
     sources = links.select(F.col("src").alias("node")).distinct().withColumn("has_out", F.lit(True))
     ranks = (nodes.join(sources, "node", "left")
@@ -68,7 +82,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
     base = (1.0 - damping) / n
     for i in range(1, max_iterations + 1):
         scores = ranks.select(F.col("node").alias("src"), F.col("score").alias("s"), "has_out")
-        joined = steps.join(scores, "src")
+        joined = steps.join(scores.hint("shuffle_hash"), "src")
         if hot:
             # The hot sources' scores: a bounded handful of rows, shipped as a local table.
             hot_scores = spark.createDataFrame(
@@ -91,4 +105,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
         ranks = stepped.drop("old")
         if change < tolerance:
             break
-    return ranks.select("node", "score")
+    # The result no longer needs the edge table: pin it, then drop the table's catalog entry
+    # (its files stay in the work folder).
+    ranks = ranks.select("node", "score").checkpoint()
+    spark.sql(f"DROP TABLE IF EXISTS {steps_table}")
+    return ranks
