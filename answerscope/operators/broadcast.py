@@ -46,6 +46,23 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_RO
     return df
 
 
+def hot_keys(df: DataFrame, key: str, share: float) -> list:
+    """The non-null values of ``key`` that each hold more than ``share`` of ``df``'s rows -- at
+    most 1 / ``share`` of them.
+
+    ``df`` is evaluated once: its rows are counted per key (partially aggregated in every task)
+    and the per-key counts, one row per key, give both the total and the hot keys.
+    """
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).persist()
+    try:
+        total = counts.agg(F.sum("_n")).first()[0] or 0
+        return [r[0] for r in (counts.where(F.col(key).isNotNull()
+                                            & (F.col("_n") > F.lit(share * total)))
+                               .select(key).collect())]
+    finally:
+        counts.unpersist()
+
+
 def lookup_join(big: DataFrame, lookup: DataFrame, key: str, how: str = "inner",
                 max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
                 max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES, hot_share: float = 0.001) -> DataFrame:
@@ -60,10 +77,7 @@ def lookup_join(big: DataFrame, lookup: DataFrame, key: str, how: str = "inner",
         raise ValueError("how must be inner or left")
     if is_bounded(lookup, max_rows, max_bytes):
         return big.join(F.broadcast(lookup), key, how)
-    total = big.count()
-    hot = [r[0] for r in (big.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-                          .where(F.col(key).isNotNull() & (F.col("n") > F.lit(hot_share * total)))
-                          .select(key).collect())]
+    hot = hot_keys(big, key, hot_share)
     if not hot:
         return big.join(lookup, key, how)
     is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))

@@ -19,6 +19,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from answerscope.operators.broadcast import hot_keys
 from answerscope.session import new_output_dir, work_dir
 
 
@@ -58,10 +59,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
                           F.lit(0.0).alias("share"), F.lit(True).alias("self"))
     all_steps = links.unionByName(selves)
     share = hot_share or 1.0 / (4 * parts)
-    total = all_steps.count()
-    # At most 1 / share sources can each hold more than share * total rows.
-    hot = [r.src for r in (all_steps.groupBy("src").agg(F.count(F.lit(1)).alias("k"))
-                           .where(F.col("k") > F.lit(share * total)).select("src").collect())]
+    # At most 1 / share sources can each hold more than share of all rows.
+    hot = hot_keys(all_steps, "src", share)
     is_hot = F.col("src").isin(hot) if hot else F.lit(False)
     steps, steps_table = _bucketed(all_steps.where(~is_hot), "src", parts)
     hot_steps = all_steps.where(is_hot).repartition(parts).checkpoint() if hot else None
