@@ -25,6 +25,7 @@ from answerscope.functions.locations import lookup_key
 from answerscope.operators.broadcast import broadcast_if_bounded, lookup_join
 from answerscope.plans.experts import user_location_geo_of
 from answerscope.plans.locations import located_users_of
+from answerscope.session import work_dir
 from answerscope.sources.tables import read_table
 
 CLUSTER_COLUMNS = ["user_id", "user_location", "latitude", "longitude", "total_count",
@@ -42,8 +43,11 @@ def expert_location_clusters(spark: SparkSession, root: str, tag: str = "python"
            .where((F.col("tags_distinct") == F.lit(tag)) & F.col("latitude").isNotNull()
                   & F.col("longitude").isNotNull()))
     x, y, z = unit_vector("latitude", "longitude")
+    # The tag's points are read by the count, every k-means pass and the final assignment:
+    # computed once from the expert-map join and pinned in the work folder.
+    work_dir(spark)
     points = geo.select("user_id", "user_location", "latitude", "longitude", "total_count",
-                        x.alias("x"), y.alias("y"), z.alias("z"))
+                        x.alias("x"), y.alias("y"), z.alias("z")).checkpoint()
     n = points.count()
     schema = T.StructType([T.StructField(c, t) for c, t in (
         ("user_id", T.LongType()), ("user_location", T.StringType()), ("latitude", T.DoubleType()),
@@ -82,8 +86,10 @@ def infer_location_country(spark: SparkSession, root: str, min_confidence: float
     feature and country. A prediction below ``min_confidence`` abstains.
     """
     places = read_table(spark, root, "places", ["place_key", "country"])
+    # Located users feed the label join, training and scoring: computed once and pinned.
+    work_dir(spark)
     users = located_users_of(spark, root).select(
-        "user_id", "user_location", lookup_key("user_location").alias("text"))
+        "user_id", "user_location", lookup_key("user_location").alias("text")).checkpoint()
     labelled = lookup_join(users, places.withColumnRenamed("place_key", "text"), "text")
     holdout = F.col("user_id") % 5 == 0
     held_texts = labelled.where(holdout).select("text").distinct()
