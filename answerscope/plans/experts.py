@@ -206,19 +206,56 @@ def top_experts_per_tag(spark: SparkSession, root: str, k: int = 10) -> DataFram
                     "latitude", "longitude", "total_count"))
 
 
-def experts_near_point(spark: SparkSession, root: str, lat: float = 48.8566,
-                       lon: float = 2.3522, tag: str | None = "python",
+def busiest_point(geo: DataFrame) -> tuple[float, float] | None:
+    """The coordinates of the location text typed by the most users of ``geo`` (ties to the
+    smallest text), or None when no row has coordinates: one grouped pass and a top-1."""
+    row = (geo.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+           .groupBy("user_location", "latitude", "longitude")
+           .agg(F.countDistinct("user_id").alias("users"))
+           .orderBy(F.desc("users"), "user_location").select("latitude", "longitude").first())
+    return None if row is None else (row.latitude, row.longitude)
+
+
+def experts_near_point(spark: SparkSession, root: str, lat: float | None = None,
+                       lon: float | None = None, tag: str | None = "python",
                        radius_km: float = 100.0) -> DataFrame:
-    """Answerers of a tag located within ``radius_km`` of a point (by default central Paris)."""
+    """Answerers of a tag located within ``radius_km`` of a point, with their distance.
+
+    Without ``lat`` and ``lon`` the point is the tag's busiest location (``busiest_point``), so
+    the default call shows the experts around the tag's largest local community.
+    """
     geo = (user_location_geo_of(spark, root)
            .where((F.col("tags_distinct") == F.lit(tag)) & F.col("latitude").isNotNull()
                   & F.col("longitude").isNotNull()))
+    if lat is None or lon is None:
+        point = busiest_point(geo)
+        if point is None:
+            return geo.select("user_id", "user_location", "latitude", "longitude", "total_count",
+                              F.lit(None).cast("double").alias("distance_km")).where(F.lit(False))
+        lat, lon = point
     dist = haversine_km(F.lit(float(lat)), F.lit(float(lon)), "latitude", "longitude")
     return (geo.select("user_id", "user_location", "latitude", "longitude", "total_count",
                        dist.alias("distance_km"))
             .where(F.col("distance_km") <= radius_km))
 
 
+# The default call: around the busiest location of the python tag, within 100 km.
+EXPERTS_NEAR_POINT_SQL = f"""
+WITH g AS (SELECT * FROM ({USER_LOCATION_GEO_SQL}) x
+           WHERE tags_distinct = 'python' AND latitude IS NOT NULL AND longitude IS NOT NULL),
+p AS (SELECT latitude AS plat, longitude AS plon FROM g
+      GROUP BY user_location, latitude, longitude
+      ORDER BY count(DISTINCT user_id) DESC, user_location LIMIT 1),
+d AS (SELECT g.*, 2 * 6371.0088 * asin(sqrt(least(1.0,
+          pow(sin((radians(latitude) - radians(plat)) / 2), 2)
+          + cos(radians(plat)) * cos(radians(latitude))
+            * pow(sin((radians(longitude) - radians(plon)) / 2), 2)))) AS distance_km
+      FROM g, p)
+SELECT user_id, user_location, latitude, longitude, total_count, distance_km
+FROM d WHERE distance_km <= 100.0
+"""
+
+
 def expert_grid_density(spark: SparkSession, root: str, cell_deg: float = 1.0) -> DataFrame:
     """Located answerers and their answers per tag on a latitude-longitude grid."""
     geo = user_location_geo_of(spark, root).where(

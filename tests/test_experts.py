@@ -17,6 +17,7 @@ CASES = [
     (E.experts_by_country, E.EXPERTS_BY_COUNTRY_SQL),
     (E.reputation_size_mix_by_tag, E.REPUTATION_SIZE_MIX_BY_TAG_SQL),
     (E.tag_expert_summary, E.TAG_EXPERT_SUMMARY_SQL),
+    (E.experts_near_point, E.EXPERTS_NEAR_POINT_SQL),
 ]
 
 
@@ -78,3 +79,14 @@ def test_approx_distinct_within_five_percent(spark, small):
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd, fn, sql):
     assert_same_rows(fn(spark, odd), duck(odd, sql))
+
+
+def test_default_point_is_the_busiest_location(spark, small):
+    got = E.experts_near_point(spark, small).toPandas()
+    geo = E.user_location_geo_of(spark, small).where(
+        "tags_distinct = 'python' AND latitude IS NOT NULL").toPandas()
+    users = geo.groupby(["user_location", "latitude", "longitude"]).user_id.nunique().reset_index()
+    top = users.sort_values(["user_id", "user_location"], ascending=[False, True]).iloc[0]
+    at_point = set(geo[geo.user_location == top.user_location].user_id)
+    assert at_point and at_point <= set(got.user_id)
+    assert (got.distance_km <= 100.0).all()
