@@ -49,3 +49,35 @@ def test_hot_sources_split_gives_same_scores(spark):
     assert set(plain) == set(split)
     for k in plain:
         assert abs(plain[k] - split[k]) < 1e-12
+
+
+def test_iterations_never_shuffle_the_edges(spark):
+    import contextlib
+    import io
+
+    from pyspark.sql import functions as F
+
+    from answerscope.operators.graph import _bucketed
+    # Made-up edges and per-node scores, joined as one PageRank iteration joins them.
+    edges = spark.range(2000).select((F.col("id") % 97).alias("src"), (F.col("id") % 89).alias("dst"))
+    steps, name = _bucketed(edges, "src", 8)
+    scores = (spark.range(97).select(F.col("id").alias("node"), F.lit(1.0).alias("s"))
+              .groupBy("node").agg(F.sum("s").alias("s")).select(F.col("node").alias("src"), "s"))
+    joined = steps.join(scores.hint("shuffle_hash"), "src").groupBy("dst").agg(F.sum("s"))
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            joined.explain()
+        plan = out.getvalue()
+        assert joined.count() == 89
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    scan = [line for line in plan.splitlines() if "FileScan" in line]
+    assert scan and "Bucketed: true" in scan[0]
+    # Two exchanges: the scores' own aggregate (already partitioned like the edge buckets) and
+    # the per-target sums. Shuffling the edges would add a third.
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
