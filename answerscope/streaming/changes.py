@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,17 +54,49 @@ def _changes(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     changes = _read_or_none(spark, path, full)
     if changes is None:
         changes = spark.createDataFrame([], full)
-    snap_schema = T.StructType(list(schema.fields) + [T.StructField("upto", T.LongType(), True)])
-    snaps = _read_or_none(spark, _snapshots(path), snap_schema)
-    if snaps is None:
-        return changes
-    upto = snaps.agg(F.max("upto")).first()[0]
+    snaps, upto = _newest_snapshot(spark, path, schema)
     if upto is None:
         return changes
     base = snaps.where(F.col("upto") == upto).drop("upto").withColumn("batch_id", F.lit(upto))
     return base.unionByName(changes.where(F.col("batch_id") > upto))
 
 
+def _newest_snapshot(spark: SparkSession, path: str,
+                     schema: T.StructType) -> tuple[DataFrame | None, int | None]:
+    """The snapshots of the change table at ``path`` and the last batch the newest one covers."""
+    snap_schema = T.StructType(list(schema.fields) + [T.StructField("upto", T.LongType(), True)])
+    snaps = _read_or_none(spark, _snapshots(path), snap_schema)
+    if snaps is None:
+        return None, None
+    return snaps, snaps.agg(F.max("upto")).first()[0]
+
+
+def pending_batches(spark: SparkSession, path: str, schema: T.StructType) -> int:
+    """How many batches the change table holds after its newest snapshot (all when none)."""
+    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType(), True)])
+    changes = _read_or_none(spark, path, full)
+    if changes is None:
+        return 0
+    _, upto = _newest_snapshot(spark, path, schema)
+    if upto is not None:
+        changes = changes.where(F.col("batch_id") > upto)
+    return changes.select("batch_id").distinct().count()
+
+
+# Batches a change table may gather after its newest snapshot before a run compacts it.
+DEFAULT_COMPACT_EVERY = 50
+
+
+def current_table(spark: SparkSession, path: str, schema: T.StructType,
+                  read: Callable[[], DataFrame], compact_every: int | None) -> DataFrame:
+    """The table ``read()`` gives, after compacting the change table at ``path`` when at least
+    ``compact_every`` batches follow its newest snapshot, so reads stay bounded by the snapshot
+    plus fewer than ``compact_every`` batches. ``None`` or 0 never compacts."""
+    if compact_every and pending_batches(spark, path, schema) >= compact_every:
+        compact(spark, path, schema, read())
+    return read()
+
+
 def compact(spark: SparkSession, path: str, schema: T.StructType, current: DataFrame) -> str:
     """Write ``current`` (the table as read now) as a snapshot up to the last batch.
 

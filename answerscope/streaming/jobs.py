@@ -20,8 +20,9 @@ from answerscope.plans.locations import LOCATED_USERS_SQL
 from answerscope.session import new_output_dir
 from answerscope.sources import dump_xml as X
 from answerscope.sources.tables import SCHEMAS
-from answerscope.streaming.changes import (all_rows, all_rows_with_batch, latest_rows, next_batch_id,
-                                           run_to_end, stream_table, summed_rows, write_batch)
+from answerscope.streaming.changes import (DEFAULT_COMPACT_EVERY, all_rows, all_rows_with_batch,
+                                           current_table, latest_rows, next_batch_id, run_to_end,
+                                           stream_table, summed_rows, write_batch)
 
 _L, _S, _I, _D = T.LongType(), T.StringType(), T.IntegerType(), T.DoubleType()
 
@@ -75,7 +76,8 @@ def stream_posts_dump_ingest(spark: SparkSession, root: str, out_dir: str | None
 
 
 def stream_question_tags_year(spark: SparkSession, root: str, out_dir: str | None = None,
-                              glob: str | None = None, max_files_per_trigger: int | None = None
+                              glob: str | None = None, max_files_per_trigger: int | None = None,
+                              compact_every: int | None = DEFAULT_COMPACT_EVERY
                               ) -> DataFrame:
     """Keep the monthly questions-per-tag table current as posts arrive.
 
@@ -95,11 +97,15 @@ def stream_question_tags_year(spark: SparkSession, root: str, out_dir: str | Non
     table = f"{out_dir}/table"
     run_to_end(counts.writeStream.outputMode("update")
                .foreachBatch(lambda df, bid: write_batch(df, bid, table)), f"{out_dir}/checkpoint")
-    return latest_rows(spark, table, QUESTION_TAGS_YEAR_SCHEMA, ["month", "year", "tags_distinct"])
+    return current_table(
+        spark, table, QUESTION_TAGS_YEAR_SCHEMA,
+        lambda: latest_rows(spark, table, QUESTION_TAGS_YEAR_SCHEMA, ["month", "year", "tags_distinct"]),
+        compact_every)
 
 
 def stream_user_tag_counts(spark: SparkSession, root: str, out_dir: str | None = None,
-                           glob: str | None = None, max_files_per_trigger: int | None = None
+                           glob: str | None = None, max_files_per_trigger: int | None = None,
+                           compact_every: int | None = DEFAULT_COMPACT_EVERY
                            ) -> DataFrame:
     """Keep answers per user and tag current as posts arrive, in any order.
 
@@ -124,8 +130,11 @@ def stream_user_tag_counts(spark: SparkSession, root: str, out_dir: str | None =
         write_batch(delta, batch_id, table)
 
     run_to_end(matched.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint")
-    return summed_rows(spark, table, USER_TAG_COUNTS_SCHEMA, ["post_ans_user_id", "tags_distinct"],
-                       "total_count")
+    return current_table(
+        spark, table, USER_TAG_COUNTS_SCHEMA,
+        lambda: summed_rows(spark, table, USER_TAG_COUNTS_SCHEMA,
+                            ["post_ans_user_id", "tags_distinct"], "total_count"),
+        compact_every)
 
 
 NEW_LOOKUP_LOCATIONS_SQL = f"""
@@ -165,7 +174,8 @@ def lookup_queue(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def stream_geocode_merge(spark: SparkSession, root: str, out_dir: str | None = None,
-                         glob: str | None = None, max_files_per_trigger: int | None = None
+                         glob: str | None = None, max_files_per_trigger: int | None = None,
+                         compact_every: int | None = DEFAULT_COMPACT_EVERY
                          ) -> DataFrame:
     """Merge geocoding replies into the coordinates table as they arrive.
 
@@ -194,7 +204,9 @@ def stream_geocode_merge(spark: SparkSession, root: str, out_dir: str | None = N
     table = f"{out_dir}/coordinates"
     run_to_end(rows.writeStream.outputMode("update")
                .foreachBatch(lambda df, bid: write_batch(df, bid, table)), f"{out_dir}/checkpoint")
-    return latest_rows(spark, table, COORDINATES_SCHEMA, ["user_location"])
+    return current_table(spark, table, COORDINATES_SCHEMA,
+                         lambda: latest_rows(spark, table, COORDINATES_SCHEMA, ["user_location"]),
+                         compact_every)
 
 
 def stream_tag_activity_windows(spark: SparkSession, root: str, out_dir: str | None = None,

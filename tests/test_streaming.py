@@ -143,3 +143,24 @@ def test_compaction_keeps_the_table(spark, small, tmp_path):
     assert_same_rows(summed_rows(spark, f"{out}_c/increments", USER_TAG_COUNTS_SCHEMA,
                                  ["post_ans_user_id", "tags_distinct"], "total_count"),
                      E.user_tag_counts_of(spark, small).toPandas())
+
+
+def test_runs_compact_once_enough_batches_pile_up(spark, small, tmp_path):
+    from answerscope.streaming.changes import pending_batches
+    from answerscope.streaming.jobs import COORDINATES_SCHEMA, USER_TAG_COUNTS_SCHEMA
+    src = str(tmp_path / "src")
+    out = str(tmp_path / "out")
+    posts = split_table(small, "posts", str(tmp_path / "stash"), 3)
+    replies = split_table(small, "geo_replies", str(tmp_path / "stash"), 3)
+    os.makedirs(src)
+    for p in posts + replies:
+        os.rename(p, os.path.join(src, os.path.basename(p)))
+    counts = S.stream_user_tag_counts(spark, src, out + "_c", glob="posts-*.parquet",
+                                      max_files_per_trigger=1, compact_every=2)
+    coords = S.stream_geocode_merge(spark, src, out + "_g", glob="geo_replies-*.parquet",
+                                    max_files_per_trigger=1, compact_every=2)
+    assert os.path.isdir(f"{out}_c/increments_snapshots") and os.path.isdir(f"{out}_g/coordinates_snapshots")
+    assert pending_batches(spark, f"{out}_c/increments", USER_TAG_COUNTS_SCHEMA) == 0
+    assert pending_batches(spark, f"{out}_g/coordinates", COORDINATES_SCHEMA) == 0
+    assert_same_rows(counts, E.user_tag_counts_of(spark, small).toPandas())
+    assert_same_rows(coords, L.settled_replies_of(spark, small).toPandas())
