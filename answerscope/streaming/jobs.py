@@ -247,13 +247,15 @@ _MAP_KEYS = ["user_id", "tags_distinct"]
 
 
 def upsert_snapshot(spark: SparkSession, current: DataFrame, path: str,
-                    scope: DataFrame | None = None) -> DataFrame:
+                    scope: DataFrame | None = None,
+                    compact_every: int | None = DEFAULT_COMPACT_EVERY) -> DataFrame:
     """Upsert ``current`` into the keyed change table at ``path`` as one new batch.
 
     ``current`` holds the up-to-date rows of the users in ``scope`` (``user_id``), or of all
     users when ``scope`` is None. Only rows that changed are written, and keys of those users
     that disappeared get a tombstone, so the table read back never keeps a stale row. Returns
-    the table as it now stands.
+    the table as it now stands; once ``compact_every`` batches follow the newest snapshot, the
+    live rows (without tombstones) become a new snapshot.
     """
     before = latest_rows(spark, path, _SERVING_SCHEMA, _MAP_KEYS)
     live = before.where(~F.col("deleted")).drop("deleted")
@@ -264,7 +266,10 @@ def upsert_snapshot(spark: SparkSession, current: DataFrame, path: str,
             .withColumn("deleted", F.lit(True)))
     next_id = next_batch_id(spark, path, _SERVING_SCHEMA)
     write_batch(changed.unionByName(gone), next_id, path)
-    return latest_rows(spark, path, _SERVING_SCHEMA, _MAP_KEYS).where(~F.col("deleted")).drop("deleted")
+    return current_table(
+        spark, path, _SERVING_SCHEMA,
+        lambda: latest_rows(spark, path, _SERVING_SCHEMA, _MAP_KEYS).where(~F.col("deleted")),
+        compact_every).drop("deleted")
 
 
 def _changed_since(spark: SparkSession, path: str, schema: T.StructType, first_batch: int) -> DataFrame:
@@ -274,7 +279,8 @@ def _changed_since(spark: SparkSession, path: str, schema: T.StructType, first_b
 
 def stream_expert_map_refresh(spark: SparkSession, root: str, out_dir: str | None = None,
                               globs: dict | None = None,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+                              max_files_per_trigger: int | None = None,
+                              compact_every: int | None = DEFAULT_COMPACT_EVERY) -> DataFrame:
     """Keep the expert-map serving table current as users, posts and replies arrive.
 
     Three streams keep their own state -- located users (each once), settled coordinates per
@@ -294,9 +300,9 @@ def stream_expert_map_refresh(spark: SparkSession, root: str, out_dir: str | Non
     run_to_end(users.writeStream.foreachBatch(
         lambda df, bid: write_batch(df, bid, paths["users"])), f"{out_dir}/checkpoint_users")
     coords = stream_geocode_merge(spark, root, f"{out_dir}/geo", globs.get("geo_replies"),
-                                  max_files_per_trigger)
+                                  max_files_per_trigger, compact_every)
     counts = stream_user_tag_counts(spark, root, f"{out_dir}/counts", globs.get("posts"),
-                                    max_files_per_trigger)
+                                    max_files_per_trigger, compact_every)
     located = all_rows(spark, paths["users"], USERS_SCHEMA).dropDuplicates(["user_id"])
     moved = _changed_since(spark, paths["geo"], COORDINATES_SCHEMA, first["geo"]).select("user_location")
     scope = (_changed_since(spark, paths["users"], USERS_SCHEMA, first["users"]).select("user_id")
@@ -310,4 +316,4 @@ def stream_expert_map_refresh(spark: SparkSession, root: str, out_dir: str | Non
                                 "post_ans_user_id", "left_semi")
     current = (joined.join(scoped_counts, joined["user_id"] == scoped_counts["post_ans_user_id"])
                .select(*[f.name for f in EXPERT_MAP_SCHEMA.fields]))
-    return upsert_snapshot(spark, current, f"{out_dir}/serving", scope)
+    return upsert_snapshot(spark, current, f"{out_dir}/serving", scope, compact_every)

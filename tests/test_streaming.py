@@ -5,6 +5,7 @@ import os
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
 from answerscope.plans import dumps as D
 from answerscope.plans import experts as E
@@ -103,7 +104,8 @@ def test_stream_tag_activity_windows_match_closed_days(spark, small, tmp_path):
     assert_same_rows(got, want)
 
 
-def test_stream_expert_map_refresh_matches_batch_table(spark, small, tmp_path):
+@pytest.mark.parametrize("compact_every", [50, 1])
+def test_stream_expert_map_refresh_matches_batch_table(spark, small, tmp_path, compact_every):
     src = str(tmp_path / "src")
     stash = str(tmp_path / "stash")
     files = {name: split_table(small, name, os.path.join(stash, name), 4)
@@ -115,8 +117,10 @@ def test_stream_expert_map_refresh_matches_batch_table(spark, small, tmp_path):
         for name, paths in files.items():
             for p in paths[step]:
                 os.rename(p, os.path.join(src, os.path.basename(p)))
-        got = S.stream_expert_map_refresh(spark, src, out, globs=globs, max_files_per_trigger=1)
+        got = S.stream_expert_map_refresh(spark, src, out, globs=globs, max_files_per_trigger=1,
+                                          compact_every=compact_every)
     assert_same_rows(got, E.user_location_geo_of(spark, small).toPandas())
+    assert os.path.isdir(f"{out}/serving_snapshots") == (compact_every == 1)
 
 
 def test_compaction_keeps_the_table(spark, small, tmp_path):
