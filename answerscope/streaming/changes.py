@@ -138,6 +138,16 @@ def all_rows_with_batch(spark: SparkSession, path: str, schema: T.StructType) ->
     return _changes(spark, path, schema)
 
 
+def written_since(spark: SparkSession, path: str, schema: T.StructType, first_batch: int) -> DataFrame:
+    """The rows that batches from ``first_batch`` on wrote to the change table at ``path``, read
+    from the batches themselves (compaction keeps them), so a snapshot never counts as a change."""
+    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType(), True)])
+    changes = _read_or_none(spark, path, full)
+    if changes is None:
+        changes = spark.createDataFrame([], full)
+    return changes.where(F.col("batch_id") >= first_batch)
+
+
 def all_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Every row appended to an append-only change table."""
     return _changes(spark, path, schema).select(*[f.name for f in schema.fields])

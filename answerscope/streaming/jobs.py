@@ -20,9 +20,9 @@ from answerscope.plans.locations import LOCATED_USERS_SQL
 from answerscope.session import new_output_dir
 from answerscope.sources import dump_xml as X
 from answerscope.sources.tables import SCHEMAS
-from answerscope.streaming.changes import (DEFAULT_COMPACT_EVERY, all_rows, all_rows_with_batch,
+from answerscope.streaming.changes import (DEFAULT_COMPACT_EVERY, all_rows,
                                            current_table, latest_rows, next_batch_id, run_to_end,
-                                           stream_table, summed_rows, write_batch)
+                                           stream_table, summed_rows, write_batch, written_since)
 
 _L, _S, _I, _D = T.LongType(), T.StringType(), T.IntegerType(), T.DoubleType()
 
@@ -274,7 +274,7 @@ def upsert_snapshot(spark: SparkSession, current: DataFrame, path: str,
 
 def _changed_since(spark: SparkSession, path: str, schema: T.StructType, first_batch: int) -> DataFrame:
     """Rows that batches from ``first_batch`` on wrote to the change table at ``path``."""
-    return all_rows_with_batch(spark, path, schema).where(F.col("batch_id") >= first_batch)
+    return written_since(spark, path, schema, first_batch)
 
 
 def stream_expert_map_refresh(spark: SparkSession, root: str, out_dir: str | None = None,
