@@ -43,7 +43,24 @@ def build_session(app_name: str = "answerscope", master: str | None = None,
     settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if not _is_local(spark) and not shuffle_partitions:
+        size_shuffles_for_cluster(spark)
+    return spark
+
+
+# Shuffle partitions a cluster session starts from when nobody chose a count. Adaptive execution
+# merges them down to the advisory size, so small shuffles end up with few tasks, while a
+# shuffle of many terabytes still gets partitions that fit an executor's memory (Spark's
+# default of 200 would put hundreds of GB in each).
+CLUSTER_INITIAL_PARTITIONS = 16384
+INITIAL_PARTITIONS_KEY = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+
+def size_shuffles_for_cluster(spark: SparkSession, partitions: int = CLUSTER_INITIAL_PARTITIONS) -> None:
+    """Start adaptive shuffles from ``partitions`` partitions unless the session set a count."""
+    if spark.conf.get(INITIAL_PARTITIONS_KEY, None) is None:
+        spark.conf.set(INITIAL_PARTITIONS_KEY, str(partitions))
 
 
 def _is_local(spark: SparkSession) -> bool:
