@@ -65,11 +65,13 @@ def stream_posts_dump_ingest(spark: SparkSession, root: str, out_dir: str | None
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        write_batch(batch.where("good").select("file_name", "line_no", *names), batch_id,
-                    f"{out_dir}/posts")
-        write_batch(batch.where("NOT good").select("file_name", "line_no", "line", "reason"),
-                    batch_id, f"{out_dir}/quarantine")
-        batch.unpersist()
+        try:
+            write_batch(batch.where("good").select("file_name", "line_no", *names), batch_id,
+                        f"{out_dir}/posts")
+            write_batch(batch.where("NOT good").select("file_name", "line_no", "line", "reason"),
+                        batch_id, f"{out_dir}/quarantine")
+        finally:
+            batch.unpersist()
 
     run_to_end(staged.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint")
     return all_rows(spark, f"{out_dir}/posts", POSTS_INGEST_SCHEMA)
