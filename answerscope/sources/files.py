@@ -12,11 +12,15 @@ def write_parquet(df: DataFrame, path: str, n_files: int | None = None,
 
     ``n_files`` caps the file count with a shuffle into that many partitions (hashed on
     ``cluster_by`` when given, so equal keys share a file), rather than a ``coalesce`` that
-    would also shrink the parallelism of the stage computing ``df``.
+    would also shrink the parallelism of the stage computing ``df``. Rows clustered by
+    ``cluster_by`` are also sorted on it inside each file, so each row group covers a narrow key
+    range and a filter on the key skips the others.
     """
     out = df
     if n_files is not None:
         out = out.repartition(n_files, *cluster_by) if cluster_by else out.repartition(n_files)
+        if cluster_by:
+            out = out.sortWithinPartitions(*cluster_by)
     writer = out.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
