@@ -48,7 +48,12 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_RO
 
 def hot_keys(df: DataFrame, key: str, share: float) -> list:
     """The non-null values of ``key`` that each hold more than ``share`` of ``df``'s rows -- at
-    most 1 / ``share`` of them.
+    most 1 / ``share`` of them."""
+    return hot_keys_and_total(df, key, share)[0]
+
+
+def hot_keys_and_total(df: DataFrame, key: str, share: float) -> tuple[list, int]:
+    """``hot_keys`` and the row count of ``df``.
 
     ``df`` is evaluated once: its rows are counted per key (partially aggregated in every task)
     and the per-key counts, one row per key, give both the total and the hot keys.
@@ -56,9 +61,10 @@ def hot_keys(df: DataFrame, key: str, share: float) -> list:
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).persist()
     try:
         total = counts.agg(F.sum("_n")).first()[0] or 0
-        return [r[0] for r in (counts.where(F.col(key).isNotNull()
-                                            & (F.col("_n") > F.lit(share * total)))
-                               .select(key).collect())]
+        hot = [r[0] for r in (counts.where(F.col(key).isNotNull()
+                                           & (F.col("_n") > F.lit(share * total)))
+                              .select(key).collect())]
+        return hot, total
     finally:
         counts.unpersist()
 

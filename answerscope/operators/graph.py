@@ -19,10 +19,14 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from answerscope.operators.broadcast import hot_keys
+from answerscope.operators.broadcast import hot_keys_and_total
 from answerscope.session import new_output_dir, work_dir
 
 
+# Edge rows per bucket of the edge table (about 100 MB of source, target, share and flag).
+STEPS_PER_BUCKET = 4_000_000
+
+
 def _bucketed(df: DataFrame, key: str, buckets: int) -> tuple[DataFrame, str]:
     """``df`` written once under the work folder as a table bucketed by ``key``, and the table's
     name. Reads of the table carry its hash partitioning, so joins on ``key`` do not shuffle it."""
@@ -60,10 +64,12 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
     all_steps = links.unionByName(selves)
     share = hot_share or 1.0 / (4 * parts)
     # At most 1 / share sources can each hold more than share of all rows.
-    hot = hot_keys(all_steps, "src", share)
+    hot, total = hot_keys_and_total(all_steps, "src", share)
     is_hot = F.col("src").isin(hot) if hot else F.lit(False)
-    steps, steps_table = _bucketed(all_steps.where(~is_hot), "src", parts)
-    hot_steps = all_steps.where(is_hot).repartition(parts).checkpoint() if hot else None
+    # Enough buckets that none holds more than about STEPS_PER_BUCKET edge rows.
+    buckets = max(parts, -(-total // STEPS_PER_BUCKET))
+    steps, steps_table = _bucketed(all_steps.where(~is_hot), "src", buckets)
+    hot_steps = all_steps.where(is_hot).repartition(buckets).checkpoint() if hot else None
     n = nodes.count()
     if n == 0:
         spark.sql(f"DROP TABLE IF EXISTS {steps_table}")

@@ -81,3 +81,16 @@ def test_iterations_never_shuffle_the_edges(spark):
     # the per-target sums. Shuffling the edges would add a third.
     assert plan.count("Exchange hashpartitioning") == 2
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_more_buckets_than_partitions_gives_same_scores(spark, monkeypatch):
+    from answerscope.operators import graph
+    # Made-up graph: a ring of 60 nodes with chords, so every node has out-edges.
+    edges = [(i, (i + 1) % 60, 1) for i in range(60)] + [(i, (i * 7) % 60, 2) for i in range(60) if (i * 7) % 60 != i]
+    df = spark.createDataFrame(edges, "src long, dst long, weight long")
+    few = {r.node: r.score for r in graph.pagerank(df, tolerance=0.0, max_iterations=20).collect()}
+    monkeypatch.setattr(graph, "STEPS_PER_BUCKET", 5)
+    many = {r.node: r.score for r in graph.pagerank(df, tolerance=0.0, max_iterations=20).collect()}
+    assert set(few) == set(many) and len(few) == 60
+    for k in few:
+        assert abs(few[k] - many[k]) < 1e-12
