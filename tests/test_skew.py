@@ -100,3 +100,23 @@ def test_broadcast_bound_counts_bytes_as_well_as_rows(spark):
         assert joined.count() == 1000
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_value_at_rank_matches_sorting_with_a_hot_group(spark, monkeypatch):
+    from answerscope.operators import order_stats
+    # Made-up values: group "hot" holds a third of all rows, with repeated values.
+    rows = [("hot" if i % 3 == 0 else f"g{i % 11}", float((i * 37) % 101)) for i in range(3000)]
+    values = spark.createDataFrame(rows, "g string, v double")
+    groups = {}
+    for g, v in rows:
+        groups.setdefault(g, []).append(v)
+    ranks = [(g, k) for g, vs in groups.items() for k in {1, (len(vs) + 1) // 2, len(vs)}]
+    targets = spark.createDataFrame(ranks, "g string, k long")
+    want = sorted((g, k, sorted(groups[g])[k - 1]) for g, k in ranks)
+
+    def got():
+        return sorted((r.g, r.k, r.v) for r in order_stats.value_at_rank(values, ["g"], "v", targets).collect())
+
+    assert got() == want
+    monkeypatch.setattr(order_stats, "ROWS_PER_RANGE", 100)
+    assert got() == want
