@@ -4,12 +4,12 @@ Each iteration joins the edges with the current scores on the source node and su
 contributions per target. The edges are written once as a table bucketed by source, so no
 iteration shuffles or sorts them: an iteration shuffles only the scores (one row per node) into
 the buckets, where they are the build side of a hash join, and the per-target contributions,
-pre-aggregated map-side. Sources holding more than a small share
-of all edges -- so few that their scores can be broadcast -- have their edges spread evenly
-over all partitions instead and are joined against a broadcast of just their scores, so no
-task holds a hot source's edges alone. Lineage is cut by a reliable checkpoint
-every few iterations so the plan does not grow with the iteration count. Each iteration runs
-one job whose result is two numbers (total change, dangling mass), never the scores.
+pre-aggregated map-side. Sources holding more than a small share of all edges -- so few that
+their scores can be broadcast -- have their edges spread evenly over all partitions instead and
+are joined against a broadcast of just their scores, so no task holds a hot source's edges
+alone. Lineage is cut by a reliable checkpoint every few iterations so the plan does not grow
+with the iteration count. Each iteration runs one job whose result is two numbers (total
+change, dangling mass) and the hot sources' scores, never all the scores.
 """
 
 from __future__ import annotations
