@@ -168,3 +168,19 @@ def test_runs_compact_once_enough_batches_pile_up(spark, small, tmp_path):
     assert pending_batches(spark, f"{out}_g/coordinates", COORDINATES_SCHEMA) == 0
     assert_same_rows(counts, E.user_tag_counts_of(spark, small).toPandas())
     assert_same_rows(coords, L.settled_replies_of(spark, small).toPandas())
+
+
+def test_written_since_reads_batches_not_snapshots(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from answerscope.streaming.changes import compact, latest_rows, written_since, write_batch
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
+    path = str(tmp_path / "changes")
+    # Made-up change batches: batch 0 writes keys 1-3, batch 1 updates key 2.
+    write_batch(spark.createDataFrame([(1, 10), (2, 20), (3, 30)], schema), 0, path)
+    write_batch(spark.createDataFrame([(2, 21)], schema), 1, path)
+    compact(spark, path, schema, latest_rows(spark, path, schema, ["k"]))
+    write_batch(spark.createDataFrame([(3, 31)], schema), 2, path)
+    assert sorted((r.k, r.v) for r in written_since(spark, path, schema, 1).collect()) == [(2, 21), (3, 31)]
+    assert sorted((r.k, r.v) for r in written_since(spark, path, schema, 2).collect()) == [(3, 31)]
+    assert sorted(tuple(r) for r in latest_rows(spark, path, schema, ["k"]).collect()) == [(1, 10), (2, 21), (3, 31)]
