@@ -120,3 +120,16 @@ def test_value_at_rank_matches_sorting_with_a_hot_group(spark, monkeypatch):
     assert got() == want
     monkeypatch.setattr(order_stats, "ROWS_PER_RANGE", 100)
     assert got() == want
+
+
+def test_hot_keys_and_total_in_one_pass(spark):
+    from answerscope.operators.broadcast import hot_keys_and_total
+    # Made-up keys: "hot" holds a third of the rows, a tenth are null, the rest spread thin.
+    df = spark.range(3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot"))
+        .when(F.col("id") % 10 == 1, F.lit(None))
+        .otherwise(F.concat(F.lit("k"), (F.col("id") % 200).cast("string"))).alias("key"))
+    hot, total = hot_keys_and_total(df, "key", 0.05)
+    assert total == 3000
+    assert hot == ["hot"]
+    assert hot_keys_and_total(df.where(F.lit(False)), "key", 0.05) == ([], 0)
