@@ -133,3 +133,13 @@ def test_hot_keys_and_total_in_one_pass(spark):
     assert total == 3000
     assert hot == ["hot"]
     assert hot_keys_and_total(df.where(F.lit(False)), "key", 0.05) == ([], 0)
+
+
+def test_size_bound_counts_nested_and_binary_values(spark):
+    from answerscope.operators.broadcast import is_bounded
+    # Made-up rows: each carries a 500-element array and a 500-byte binary value.
+    df = spark.range(50).select(
+        "id", F.array_repeat(F.col("id"), 500).alias("ids"),
+        F.repeat(F.lit("b"), 500).cast("binary").alias("blob"))
+    assert not is_bounded(df, max_rows=100, max_bytes=50 * 500)
+    assert is_bounded(df, max_rows=100, max_bytes=50 * 2000)
