@@ -13,6 +13,7 @@ are never compared:
   are not compared with each other.
 * What is left are pairs of one list in different groups. Sizes and positions in the list entries
   bound the overlap still possible, and entries that cannot reach the threshold are skipped.
+* Before two sets are compared, short parity bitmaps bound how much they differ at least.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ SIMILARITY_PERCENT = 75
 
 # Shingles that the order puts last: a hint for speed that fits in every task. Any set of shingles
 # gives the same result.
-COMMON_SHINGLES = 65_536
+COMMON_SHINGLES = 262_144
 # A shingle is common where so many different documents of one block hold it.
 COMMON_IN_BLOCK = 3
 BLOCK_DOCUMENTS = 4096
@@ -61,6 +62,17 @@ def _set_key(shingles: np.ndarray) -> int | None:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) - 2**63 if len(shingles) else None
 
 
+def _parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """For about two bits per shingle, whether an odd number of shingles falls on the bit.
+
+    Where the bitmaps of two sets differ, the sets differ in a shingle, so the number of unequal
+    bits never exceeds the number of shingles that only one of the sets holds.
+    """
+    bits = max(64, 1 << (2 * len(shingles) - 1).bit_length())
+    counts = np.bincount(shingles & (bits - 1), minlength=bits)
+    return np.packbits((counts & 1).astype(np.uint8), bitorder="little").view(np.int64)
+
+
 def _recurring(sets: dict[int, np.ndarray]) -> np.ndarray:
     if len(sets) < COMMON_IN_BLOCK:
         return np.empty(0, np.int64)
@@ -69,7 +81,7 @@ def _recurring(sets: dict[int, np.ndarray]) -> np.ndarray:
 
 
 def document_sets(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """``(doc_id, n_shingles, set_key, recurring)`` for each row of ``docs`` (doc_id, text).
+    """``(doc_id, n_shingles, set_key, bits, recurring)`` for each row of ``docs`` (doc_id, text).
 
     ``recurring`` is null but for one row of each block of documents, which lists the shingles
     that several different documents of the block hold.
@@ -77,11 +89,12 @@ def document_sets(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     def rows(batches):
         block: dict[int, np.ndarray] = {}
         for batch in batches:
-            keys, sizes, recurring = [], [], []
+            keys, sizes, bits, recurring = [], [], [], []
             for shingles in shingle_sets(batch.column("text"), words):
                 key = _set_key(shingles)
                 keys.append(key)
                 sizes.append(len(shingles))
+                bits.append(None if key is None else _parity_bits(shingles))
                 recurring.append(None)
                 if key is not None:
                     block[key] = shingles
@@ -93,12 +106,12 @@ def document_sets(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
                 block = {}
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
-                 pa.array(recurring, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "set_key", "recurring"])
+                 pa.array(bits, pa.list_(pa.int64())), pa.array(recurring, pa.list_(pa.int64()))],
+                names=["doc_id", "n_shingles", "set_key", "bits", "recurring"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(
-        rows, f"doc_id {kind}, n_shingles long, set_key long, recurring array<long>")
+        rows, f"doc_id {kind}, n_shingles long, set_key long, bits array<long>, recurring array<long>")
 
 
 def _common_shingles(sets: DataFrame) -> np.ndarray:
@@ -118,6 +131,8 @@ def _index_entries(docs: DataFrame, common: np.ndarray, percent: int, words: int
 
     Copies of a set are indexed once per task.
     """
+    common = np.append(common, np.iinfo(np.int64).max)
+
     def rows(batches):
         seen: set[int] = set()
         for batch in batches:
@@ -129,7 +144,7 @@ def _index_entries(docs: DataFrame, common: np.ndarray, percent: int, words: int
                 if len(seen) == 1_000_000:
                     seen.clear()
                 seen.add(key)
-                is_common = np.isin(shingles, common, assume_unique=True)
+                is_common = common[np.searchsorted(common, shingles)] == shingles
                 order = np.argsort(is_common, kind="stable")[:_prefix_length(len(shingles), percent)]
                 found.append((shingles[order], is_common[order], key, len(shingles)))
             if found:
@@ -183,7 +198,7 @@ def _open_pairs(entries: DataFrame, groups: DataFrame, percent: int) -> DataFram
     entries = entries.join(main.select("shingle", "main"), "shingle")
     x, y = entries.alias("x"), entries.where("group <> main").alias("y")
     small, large = F.least("x.size", "y.size"), F.greatest("x.size", "y.size")
-    still_possible = 1 + F.least(F.col("x.size") - F.col("x.position"), F.col("y.size") - F.col("y.position")) - 1
+    still_possible = F.least(F.col("x.size") - F.col("x.position"), F.col("y.size") - F.col("y.position"))
     return (x.join(y, F.col("x.shingle") == F.col("y.shingle"))
             .where(F.col("x.group") != F.col("y.group"))
             .where(100 * small >= percent * large)
@@ -192,7 +207,25 @@ def _open_pairs(entries: DataFrame, groups: DataFrame, percent: int) -> DataFram
                     F.greatest("x.set_key", "y.set_key").alias("b")).distinct())
 
 
-def _linked(docs: DataFrame, sets: DataFrame, pairs: DataFrame, percent: int, words: int) -> DataFrame:
+def _halved(bits: str, like: str):
+    """Fold a parity bitmap to the length of a shorter one; the bitmap of sets up to 4/3 the size."""
+    half = F.size(like)
+    return F.when(F.size(bits) > half, F.zip_with(
+        F.slice(bits, 1, half), F.slice(bits, half + 1, half), lambda x, y: x.bitwiseXOR(y))).otherwise(F.col(bits))
+
+
+def _close_pairs(holders: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose parity bitmaps do not already rule the threshold out."""
+    for side in ("a", "b"):
+        pairs = pairs.join(holders.select(F.col("set_key").alias(side), F.col("bits").alias(f"bits_{side}"),
+                                          F.col("n_shingles").alias(f"size_{side}")), side)
+    differ = F.aggregate(F.zip_with(_halved("bits_a", "bits_b"), _halved("bits_b", "bits_a"),
+                                    lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    return pairs.where((100 + percent) * differ <= (100 - percent) * (F.col("size_a") + F.col("size_b"))).select(
+        "a", "b")
+
+
+def _linked(docs: DataFrame, holders: DataFrame, pairs: DataFrame, percent: int, words: int) -> DataFrame:
     """The pairs of set keys whose Jaccard similarity reaches the threshold, computed exactly."""
     def rows(batches):
         for batch in batches:
@@ -201,15 +234,14 @@ def _linked(docs: DataFrame, sets: DataFrame, pairs: DataFrame, percent: int, wo
                 [pa.array([_set_key(x) for x in found], pa.int64()), pa.array(found, pa.list_(pa.int64()))],
                 names=["set_key", "shingles"])
 
+    pairs = stored(_close_pairs(holders, pairs, percent), "close_pairs")
     keys = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-    holders = stored(sets.select("doc_id", "set_key").join(keys, "set_key", "left_semi")
-                     .groupBy("set_key").agg(F.min("doc_id").alias("doc_id")), "holders")
-    wanted = small_side(holders.select("doc_id")).alias("wanted")
+    wanted = stored(holders.select("set_key", "doc_id").join(keys, "set_key", "left_semi"), "compared_documents")
+    ids = small_side(wanted.select("doc_id")).alias("wanted")
     texts = docs.select("doc_id", F.col("text").cast("string")).alias("docs").join(
-        wanted, F.col("docs.doc_id").eqNullSafe(F.col("wanted.doc_id")), "left_semi")
+        ids, F.col("docs.doc_id").eqNullSafe(F.col("wanted.doc_id")), "left_semi")
     compared = stored(texts.select("text").mapInArrow(rows, "set_key long, shingles array<long>")
-                      .join(small_side(holders.select("set_key")), "set_key", "left_semi")
-                      .dropDuplicates(["set_key"]), "compared_sets")
+                      .join(small_side(wanted.select("set_key")), "set_key", "left_semi"), "compared_sets")
     a = compared.select(F.col("set_key").alias("a"), F.col("shingles").alias("of_a"))
     b = compared.select(F.col("set_key").alias("b"), F.col("shingles").alias("of_b"))
     both = F.size(F.array_intersect("of_a", "of_b"))
@@ -228,13 +260,16 @@ def near_duplicate_groups(docs: DataFrame, percent: int = SIMILARITY_PERCENT,
     a null doc_id counts only where its whole group has no other. Other columns are ignored.
     """
     sets = stored(document_sets(docs, words), "document_sets")
+    holders = stored(sets.where("set_key is not null").groupBy("set_key").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bits").alias("bits")),
+        "distinct_sets")
     entries = stored(_shared_entries(_index_entries(docs, _common_shingles(sets), percent, words)),
                      "shingle_index")
     first = stored(_leader_pairs(entries, percent), "leader_pairs")
-    links = stored(_linked(docs, sets, first, percent, words), "leader_links")
+    links = stored(_linked(docs, holders, first, percent, words), "leader_links")
     rest = stored(_open_pairs(entries, connected_components(links), percent)
                   .join(first, ["a", "b"], "left_anti"), "open_pairs")
-    links = links.unionByName(_linked(docs, sets, rest, percent, words))
+    links = links.unionByName(_linked(docs, holders, rest, percent, words))
     groups = stored(connected_components(links), "set_groups")
     sets = sets.select("doc_id", "n_shingles", "set_key").join(
         small_side(groups), F.col("set_key") == F.col("node"), "left").select(
