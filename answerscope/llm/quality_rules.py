@@ -21,8 +21,10 @@ MAX_REPEATED_PERCENT = 50
 MAX_SYMBOLS_PERCENT = 10
 MAX_REPEATED_LINES_PERCENT = 50
 
-# A host is rejected when most of its documents must be expected to fail.
+# A host is rejected when most of its documents must be expected to fail, even if its rate is
+# so many standard deviations lower than estimated.
 MAX_HOST_FAILURE_RATE = 0.5
+CERTAINTY = 2.0
 
 
 def _repeated_words(words: Column) -> Column:
@@ -65,8 +67,8 @@ def _line_counts(text: str) -> Column:
         (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("repeated")))
 
 
-def rule_statistics(docs: DataFrame) -> DataFrame:
-    """``(doc_id, source, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, ...)``.
+def rule_statistics(docs: DataFrame, *keep: str) -> DataFrame:
+    """``(n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, ...)`` after the columns to ``keep``.
 
     ``base_failed`` and ``failed`` say whether the base rules and any rule reject the document.
     """
@@ -75,13 +77,13 @@ def rule_statistics(docs: DataFrame) -> DataFrame:
         F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
         _repeated_words(words).alias("n_repeat_words")))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    counts = docs.select("doc_id", "source", text.alias("text")).select(
-        "doc_id", "source", words.alias("words"), count_characters("text", "[#*$%&|<>]+").alias("n_symbols"),
+    counts = docs.select(*keep, text.alias("text")).select(
+        *keep, words.alias("words"), count_characters("text", "[#*$%&|<>]+").alias("n_symbols"),
         _line_counts("text").alias("lines"))
     base = ((F.col("n_words") < MIN_WORDS)
             | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
     return counts.select(
-        "doc_id", "source", "words.n_words", "words.word_chars", "n_symbols",
+        *keep, "words.n_words", "words.word_chars", "n_symbols",
         F.col("lines.repeated").alias("n_dup_lines"), "words.n_repeat_words", F.col("lines.lines").alias("n_lines"),
     ).withColumn("base_failed", base).withColumn("failed", (
         F.col("base_failed") | (100 * F.col("n_symbols") > MAX_SYMBOLS_PERCENT * F.col("n_words"))
@@ -114,8 +116,15 @@ def host_verdicts(statistics: DataFrame, max_rate: float = MAX_HOST_FAILURE_RATE
     hosts = stored(statistics.groupBy("source").agg(
         F.count(F.lit(1)).alias("n_docs"), F.count_if("failed").alias("n_failed")), "hosts")
     a, b = beta_prior(hosts)
+    rate = F.col("failure_rate")
+    deviation = F.sqrt(rate * (1 - rate) / (F.col("n_docs") + a + b + 1))
     return hosts.withColumn("failure_rate", (F.col("n_failed") + a) / (F.col("n_docs") + a + b)).select(
-        "source", "failure_rate", (F.col("failure_rate") <= max_rate).alias("host_kept"))
+        "source", "failure_rate", (rate - CERTAINTY * deviation <= max_rate).alias("host_kept"))
+
+
+def _with_host_verdicts(statistics: DataFrame, max_rate: float) -> DataFrame:
+    hosts = small_side(stored(host_verdicts(statistics, max_rate), "host_verdicts").withColumnRenamed("source", "host"))
+    return statistics.join(hosts, F.col("source").eqNullSafe(F.col("host")), "left")
 
 
 def apply_quality_rules(docs: DataFrame, max_host_failure_rate: float = MAX_HOST_FAILURE_RATE) -> DataFrame:
@@ -124,10 +133,8 @@ def apply_quality_rules(docs: DataFrame, max_host_failure_rate: float = MAX_HOST
     ``kept`` is false where the document fails a rule or its host is rejected. A null or
     empty text has no words and fails. Repeated rows are judged alike; other columns are ignored.
     """
-    statistics = stored(rule_statistics(docs), "rule_statistics")
-    hosts = small_side(stored(host_verdicts(statistics, max_host_failure_rate), "host_verdicts")
-                       .withColumnRenamed("source", "host"))
-    return statistics.join(hosts, F.col("source").eqNullSafe(F.col("host")), "left").select(
+    statistics = stored(rule_statistics(docs, "doc_id", "source"), "rule_statistics")
+    return _with_host_verdicts(statistics, max_host_failure_rate).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("failed") & F.col("host_kept")).alias("kept"), "failure_rate")
 
@@ -135,3 +142,12 @@ def apply_quality_rules(docs: DataFrame, max_host_failure_rate: float = MAX_HOST
 def document_rules(spark: SparkSession, root: str) -> DataFrame:
     """The rules applied to the whole ``documents`` table."""
     return apply_quality_rules(read_table(spark, root, "documents"))
+
+
+def accepted_documents(docs: DataFrame, max_host_failure_rate: float = MAX_HOST_FAILURE_RATE) -> DataFrame:
+    """The rows of ``docs`` that ``apply_quality_rules`` keeps."""
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "source", "text")
+    # The host rates need every document, but only those that pass need their text any longer.
+    judged = stored(rule_statistics(rows, "row", "source").select(
+        "source", "failed", F.when(~F.col("failed"), F.col("row")).alias("row")), "judged_documents")
+    return _with_host_verdicts(judged, max_host_failure_rate).where("not failed and host_kept").select("row.*")
