@@ -175,12 +175,21 @@ def _shared_entries(entries: DataFrame) -> DataFrame:
 
 
 def _leader_pairs(entries: DataFrame, percent: int) -> DataFrame:
-    """Each set with the first set of similar size in each of its lists."""
+    """Each set with the leader of the sets of similar size in each of its lists.
+
+    The leader is the set whose lists are longest in all: of a text and its many edited copies, the
+    one nearest to all others, so that most of a group is linked by comparing with it alone.
+    """
+    lengths = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("length"))
+    weights = stored(entries.join(lengths, "shingle").groupBy("set_key").agg(F.sum("length").alias("weight")),
+                     "set_weights")
     entries = entries.select("shingle", "set_key", F.floor(
         F.log("size") / F.log(F.lit(100 / percent))).alias("band"))
-    leaders = entries.groupBy("shingle", "band").agg(F.min("set_key").alias("leader"))
-    return (entries.join(leaders, ["shingle", "band"]).where("set_key <> leader")
-            .select(F.col("leader").alias("a"), F.col("set_key").alias("b")).distinct())
+    leaders = entries.join(small_side(weights), "set_key").groupBy("shingle", "band").agg(
+        F.max(F.struct("weight", "set_key")).alias("leader"))
+    pair = F.array_sort(F.array("set_key", "leader.set_key"))
+    return (entries.join(leaders, ["shingle", "band"]).where("set_key <> leader.set_key")
+            .select(pair[0].alias("a"), pair[1].alias("b")).distinct())
 
 
 def _open_pairs(entries: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
