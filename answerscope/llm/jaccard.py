@@ -37,7 +37,7 @@ SIMILARITY_PERCENT = 75
 # gives the same result.
 COMMON_SHINGLES = 262_144
 # A shingle is common where so many different documents of one block hold it.
-COMMON_IN_BLOCK = 3
+COMMON_IN_BLOCK = 2
 BLOCK_DOCUMENTS = 4096
 # Tasks over which the index entries of one common shingle are spread.
 COMMON_SPREAD = 64

@@ -21,18 +21,20 @@ from answerscope.llm.words import ngram_hashes, text_blocks, word_hashes
 ORDER = 2
 BACKOFF = 0.4
 
-BLOCK_WORDS = 1 << 19
+BLOCK_WORDS = 1 << 20
 # Distinct n-grams that a partition of the count table adds up, more or less.
 PARTITION_NGRAMS = 1 << 22
 
 
 def packed(values: np.ndarray) -> bytes:
-    """Numbers as planes of equal bytes, which compress well when the numbers are sorted or small."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    """Numbers as compressed planes of equal bytes, which take little room when the numbers are sorted or small."""
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
 def unpacked(data: bytes, kind: type) -> np.ndarray:
     size = np.dtype(kind).itemsize
+    data = pa.decompress(data[8:], decompressed_size=int.from_bytes(data[:8], "little"), codec="zstd")
     return np.frombuffer(data, np.uint8).reshape(size, -1).T.copy().view(kind).ravel()
 
 
