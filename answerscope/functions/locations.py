@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # A usable location starts with a Unicode letter (L), number (N) or underscore.
 WORD_START = r"^[\p{L}\p{N}_]"
 # A location that is just a number: optional minus, ASCII digits, optional decimal part.
-NUMERIC_TEXT = r"^-?[0-9]*(\.[0-9]+)?$"
+NUMERIC_TEXT = r"^-?[0-9]*(\.[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:

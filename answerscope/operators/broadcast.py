@@ -29,9 +29,9 @@ def is_bounded(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
                max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> bool:
     """Whether ``df`` has at most ``max_rows`` rows taking at most ``max_bytes`` in all.
 
-    One job over at most ``max_rows + 1`` rows, so the check stays cheap however large ``df`` is.
+    A plain aggregate: every task sends one row of sums, however large ``df`` is.
     """
-    rows, size = (df.limit(max_rows + 1)
+    rows, size = (df
                   .agg(F.count(F.lit(1)), F.coalesce(F.sum(_row_bytes(df)), F.lit(0)))
                   .first())
     return rows <= max_rows and size <= max_bytes

@@ -14,6 +14,7 @@ change, dangling mass) and the hot sources' scores, never all the scores.
 
 from __future__ import annotations
 
+import itertools
 import uuid
 
 from pyspark.sql import DataFrame
@@ -38,13 +39,15 @@ def _bucketed(df: DataFrame, key: str, buckets: int) -> tuple[DataFrame, str]:
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
-             max_iterations: int = 1000, checkpoint_every: int = 10,
+             max_iterations: int | None = None, checkpoint_every: int = 10,
              hot_share: float | None = None) -> DataFrame:
     """PageRank of the nodes of ``edges`` (``src, dst, weight``; no self-edges expected).
 
     score(v) = (1 - d) / N + d * (sum over u -> v of score(u) * w(u, v) / W(u) + D / N), with W
     the total out-weight and D the summed score of nodes without out-edges, iterated from 1/N
     until the summed absolute change falls below ``tolerance``. Returns ``node, score``.
+    With ``max_iterations`` a run that has not converged by then is an error, unless
+    ``tolerance`` is 0, which asks for exactly that many iterations.
 
     A source with more than ``hot_share`` of all edge rows (by default 1 / (4 * partitions))
     is hot; there are at most 1 / ``hot_share`` of them.
@@ -85,7 +88,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
                       F.collect_list(F.when(hot_node, hot_struct))).first()
     dangling, hot_rows = first[0] or 0.0, first[1]
     base = (1.0 - damping) / n
-    for i in range(1, max_iterations + 1):
+    for i in itertools.count(1):
         scores = ranks.select(F.col("node").alias("src"), F.col("score").alias("s"), "has_out")
         joined = steps.join(scores.hint("shuffle_hash"), "src")
         if hot:
@@ -108,8 +111,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
             F.collect_list(F.when(hot_node, hot_struct))).first()
         ranks.unpersist()
         ranks = stepped.drop("old")
-        if change < tolerance:
+        if change < tolerance or (tolerance == 0 and i == max_iterations):
             break
+        if i == max_iterations:
+            raise RuntimeError(f"no convergence in {i} iterations: scores still change by {change:g}")
     # The result no longer needs the edge table: pin it, then drop the table's catalog entry
     # (its files stay in the work folder).
     ranks = ranks.select("node", "score").checkpoint()

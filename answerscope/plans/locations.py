@@ -130,7 +130,7 @@ def location_lookup_batches(spark: SparkSession, root: str, batch_size: int = 15
     locations = read_parquet(spark, f"{out_dir}/distinct")
     n = G.batch_count(locations.count(), batch_size)
     batched = locations.withColumn("batch_id", G.stable_batch_id(F.col("user_location"), n))
-    write_parquet(batched, f"{out_dir}/batches", partition_by=["batch_id"])
+    write_parquet(batched.repartition("batch_id"), f"{out_dir}/batches", partition_by=["batch_id"])
     written = read_parquet(spark, f"{out_dir}/batches").select(
         "user_location", F.col("batch_id").cast("int"))
     report = written.groupBy("batch_id").agg(F.count(F.lit(1)).alias("locations"))
@@ -389,12 +389,17 @@ def geocode_pending_locations(spark: SparkSession, root: str, appended: str, res
     n = G.batch_count(n_pending, batch_size)
     batched = pending.withColumn(
         "batch_id", F.lit(first_batch) + G.stable_batch_id(F.col("user_location"), n))
+    # One folder per batch, so that each lookup job reads only its own locations.
+    write_parquet(batched.repartition("batch_id"), f"{stage}_batches", partition_by=["batch_id"])
+    batched = read_parquet(spark, f"{stage}_batches")
     for b in range(first_batch, first_batch + n):
         replies = GC.lookup_locations(batched.where(F.col("batch_id") == b), resolver_factory,
                                       max_attempts, min_interval, pause, clients)
-        step = first_reply + (b - first_batch) * (1 << 40)
-        (GC.with_reply_ids(replies, step).write.mode("append").partitionBy("batch_id")
+        (GC.with_reply_ids(replies, first_reply).write.mode("append").partitionBy("batch_id")
          .parquet(appended))
+        # Ids go on after the batch's largest, however many tasks wrote it.
+        first_reply = max(first_reply, (spark.read.parquet(appended).where(F.col("batch_id") == b)
+                                        .agg(F.max("reply_id")).first()[0] or 0) + 1)
     return spark.read.parquet(appended).where(F.col("batch_id") >= first_batch)
 
 

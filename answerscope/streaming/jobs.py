@@ -246,6 +246,8 @@ EXPERT_MAP_SCHEMA = _schema(
     ("latitude", _D), ("longitude", _D), ("tags_distinct", _S), ("total_count", _L))
 _SERVING_SCHEMA = T.StructType(list(EXPERT_MAP_SCHEMA.fields) + [T.StructField("deleted", T.BooleanType())])
 _MAP_KEYS = ["user_id", "tags_distinct"]
+# The first batch of each source that the serving table has not taken in yet.
+APPLIED_SCHEMA = _schema(("users", _L), ("geo", _L), ("counts", _L))
 
 
 def upsert_snapshot(spark: SparkSession, current: DataFrame, path: str,
@@ -290,13 +292,18 @@ def stream_expert_map_refresh(spark: SparkSession, root: str, out_dir: str | Non
     then recomputes only the users this run touched: new located users, users whose location's
     settlement changed, and users with new answer credits. Their rows are upserted into the
     serving table by (user_id, tags_distinct); vanished rows get a tombstone.
+
+    What the serving table has taken in is noted after each of its writes. A run that stops
+    before that is made good by the next one, which starts from the last note.
     """
     out_dir = out_dir or new_output_dir(spark, "stream_expert_map")
     globs = globs or {}
     paths = {"users": f"{out_dir}/users", "geo": f"{out_dir}/geo/coordinates",
              "counts": f"{out_dir}/counts/increments"}
     schemas = {"users": USERS_SCHEMA, "geo": COORDINATES_SCHEMA, "counts": USER_TAG_COUNTS_SCHEMA}
-    first = {k: next_batch_id(spark, paths[k], schemas[k]) for k in paths}
+    applied = f"{out_dir}/applied"
+    notes = all_rows(spark, applied, APPLIED_SCHEMA).agg(*[F.max(k).alias(k) for k in paths]).first()
+    first = {k: notes[k] or 0 for k in paths}
     members = stream_table(spark, root, "members", globs.get("members"), max_files_per_trigger)
     users = U.located_users(members)
     run_to_end(users.writeStream.foreachBatch(
@@ -305,6 +312,8 @@ def stream_expert_map_refresh(spark: SparkSession, root: str, out_dir: str | Non
                                   max_files_per_trigger, compact_every)
     counts = stream_user_tag_counts(spark, root, f"{out_dir}/counts", globs.get("posts"),
                                     max_files_per_trigger, compact_every)
+    reached = spark.createDataFrame([tuple(next_batch_id(spark, paths[k], schemas[k]) for k in paths)],
+                                    APPLIED_SCHEMA)
     located = all_rows(spark, paths["users"], USERS_SCHEMA).dropDuplicates(["user_id"])
     moved = _changed_since(spark, paths["geo"], COORDINATES_SCHEMA, first["geo"]).select("user_location")
     scope = (_changed_since(spark, paths["users"], USERS_SCHEMA, first["users"]).select("user_id")
@@ -318,4 +327,6 @@ def stream_expert_map_refresh(spark: SparkSession, root: str, out_dir: str | Non
                                 "post_ans_user_id", "left_semi")
     current = (joined.join(scoped_counts, joined["user_id"] == scoped_counts["post_ans_user_id"])
                .select(*[f.name for f in EXPERT_MAP_SCHEMA.fields]))
-    return upsert_snapshot(spark, current, f"{out_dir}/serving", scope, compact_every)
+    serving = upsert_snapshot(spark, current, f"{out_dir}/serving", scope, compact_every)
+    write_batch(reached, next_batch_id(spark, applied, APPLIED_SCHEMA), applied)
+    return serving
