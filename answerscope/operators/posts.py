@@ -11,6 +11,8 @@ a very popular question is a hot key, which adaptive execution splits across tas
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,6 +52,16 @@ def drop_copies(df: DataFrame, key: str, joined_on_key: bool = False) -> DataFra
     return df.distinct()
 
 
+def only_tagged(posts: DataFrame, tags: Sequence[str | None]) -> DataFrame:
+    """Drop questions that list none of ``tags``; posts of other types stay.
+
+    Applied first, it keeps other questions out of every later shuffle. Questions keep their whole
+    tag list, so a job still filters the tags it splits them into. A null tag matches nothing.
+    """
+    wanted = F.array(*[F.lit(t) for t in tags]).cast("array<string>")
+    return posts.where((F.col("post_type_id") != QUESTION) | F.arrays_overlap(split_tags("tags"), wanted))
+
+
 def select_questions(posts: DataFrame, *columns: str, tagged: bool = True,
                      joined_on_id: bool = False) -> DataFrame:
     """Distinct questions (type 1), only those with tags when ``tagged``, with ``columns``."""

@@ -18,7 +18,7 @@ from answerscope.operators.broadcast import broadcast_if_bounded
 from answerscope.operators.order_stats import value_at_rank
 from answerscope.plans.experts import USER_TAG_COUNTS_SQL, user_tag_counts_of
 from answerscope.plans.trends import TAG_YEAR_TOTALS_SQL, tag_year_totals_of
-from answerscope.session import new_output_dir
+from answerscope.session import new_output_dir, work_dir
 from answerscope.sources.files import read_parquet, write_parquet
 from answerscope.sources.tables import SCHEMAS, read_table
 
@@ -213,6 +213,9 @@ def first_answer_delay_by_tag(spark: SparkSession, root: str) -> DataFrame:
     delays = (questions.join(first, questions["post_id"] == first["parent_id"])
               .select(F.explode(F.array_distinct(split_tags("tags"))).alias("tag"),
                       hours.alias("delay_hours")))
+    # Counted, then ranked: written once, so that the joins above run once.
+    work_dir(spark)
+    delays = delays.checkpoint()
     stats = delays.groupBy("tag").agg(F.count(F.lit(1)).alias("answered"),
                                       F.avg("delay_hours").alias("mean_hours"))
     targets = stats.select("tag", F.ceil(F.col("answered") / 2).alias("k"))

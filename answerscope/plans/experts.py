@@ -20,6 +20,7 @@ from answerscope.functions.geo import haversine_km
 from answerscope.functions.locations import lookup_key
 from answerscope.functions.markers import answer_count_size as answer_size_col
 from answerscope.functions.markers import hover_label, reputation_size
+from answerscope.functions.tags import split_tags
 from answerscope.operators import posts as P
 from answerscope.operators import users as U
 from answerscope.operators.broadcast import lookup_join
@@ -62,8 +63,10 @@ def answer_question_tags(spark: SparkSession, root: str) -> DataFrame:
     return P.answer_question_tags(_posts(spark, root))
 
 
-def user_tag_counts_of(spark: SparkSession, root: str) -> DataFrame:
-    return P.user_tag_counts(_posts(spark, root))
+def user_tag_counts_of(spark: SparkSession, root: str, tags: Sequence[str | None] | None = None) -> DataFrame:
+    """Answers per user and tag; with ``tags`` only from questions that list one of them."""
+    posts = _posts(spark, root)
+    return P.user_tag_counts(posts if tags is None else P.only_tagged(posts, tags))
 
 
 def user_tag_counts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -83,13 +86,18 @@ JOIN ({USER_TAG_COUNTS_SQL}) c ON c.post_ans_user_id = u.user_id
 """
 
 
-def user_location_geo_of(spark: SparkSession, root: str) -> DataFrame:
-    """Located answerers with settled coordinates and answer counts per tag (not published)."""
+def user_location_geo_of(spark: SparkSession, root: str, tags: Sequence[str | None] | None = None) -> DataFrame:
+    """Located answerers with settled coordinates and answer counts per tag (not published).
+
+    With ``tags`` only rows of those tags.
+    """
     users = located_users_of(spark, root)
     # One row per location, joined so that a location typed by a large share of all users
     # never gathers them into one task.
     coords = settled_replies_of(spark, root).select("user_location", "latitude", "longitude")
-    counts = user_tag_counts_of(spark, root)
+    counts = user_tag_counts_of(spark, root, tags)
+    if tags is not None:
+        counts = counts.where(F.col("tags_distinct").isin(list(tags)))
     located = lookup_join(users, coords, "user_location")
     return (located.join(counts, located["user_id"] == counts["post_ans_user_id"])
             .select(*GEO_COLUMNS))
@@ -131,10 +139,10 @@ def expert_points_of(geo: DataFrame, tag: str | None) -> DataFrame:
 def expert_points(spark: SparkSession, root: str, tag: str | None = "python") -> DataFrame:
     """Every located answerer of one tag with map point, marker size and hover label.
 
-    Users with null coordinates stay; the tag is compared exactly as data, and the filter is
-    pushed below the joins to the per-tag answer counts.
+    Users with null coordinates stay; the tag is compared exactly as data, and questions without
+    it are dropped before any join.
     """
-    return expert_points_of(user_location_geo_of(spark, root), tag)
+    return expert_points_of(user_location_geo_of(spark, root, [tag]), tag)
 
 
 def sample_expert_points(spark: SparkSession, root: str, tag: str | None = "python",
@@ -173,7 +181,7 @@ def experts_for_tag_set(spark: SparkSession, root: str,
                         tags: Sequence[str] = ("python", "pandas")) -> DataFrame:
     """Located answerers of any listed tag, with how many listed tags they answer and the
     combined answer count. An empty list gives no rows."""
-    geo = user_location_geo_of(spark, root).where(F.col("tags_distinct").isin(list(tags)))
+    geo = user_location_geo_of(spark, root, tags)
     return (geo.groupBy("user_id", "user_location", "user_reputation", "latitude", "longitude")
             .agg(F.count(F.lit(1)).alias("tags_matched"),
                  F.sum("total_count").cast("bigint").alias("total_count")))
@@ -224,9 +232,8 @@ def experts_near_point(spark: SparkSession, root: str, lat: float | None = None,
     Without ``lat`` and ``lon`` the point is the tag's busiest location (``busiest_point``), so
     the default call shows the experts around the tag's largest local community.
     """
-    geo = (user_location_geo_of(spark, root)
-           .where((F.col("tags_distinct") == F.lit(tag)) & F.col("latitude").isNotNull()
-                  & F.col("longitude").isNotNull()))
+    geo = (user_location_geo_of(spark, root, [tag])
+           .where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()))
     if lat is None or lon is None:
         point = busiest_point(geo)
         if point is None:
@@ -341,10 +348,11 @@ def approx_reputation_quantiles_by_tag(spark: SparkSession, root: str,
 
 
 def approx_distinct_answerers_per_tag(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct answerers per tag from a HyperLogLog++ sketch per tag."""
-    counts = user_tag_counts_of(spark, root)
-    return (counts.groupBy("tags_distinct")
-            .agg(F.approx_count_distinct("post_ans_user_id", rsd).cast("double").alias("answerers")))
+    """Estimated distinct answerers per tag from a HyperLogLog++ sketch per tag, fed by the answers."""
+    answers = P.answers_with_question(_posts(spark, root)).select(
+        "owner_user_id", F.explode(split_tags("q_tags")).alias("tags_distinct"))
+    return (answers.groupBy("tags_distinct")
+            .agg(F.approx_count_distinct("owner_user_id", rsd).cast("double").alias("answerers")))
 
 
 SIMILAR_TAGS_BY_ANSWERERS_SQL = f"""

@@ -102,7 +102,7 @@ def tag_trend(spark: SparkSession, root: str, tag: str | None = "python") -> Dat
 
     The tag is compared exactly, as data; an absent or null tag gives no rows.
     """
-    monthly = P.question_tags_year(_posts(spark, root))
+    monthly = P.question_tags_year(P.only_tagged(_posts(spark, root), [tag]))
     return (monthly.where(F.col("tags_distinct") == F.lit(tag))
             .groupBy("year").agg(F.sum("total_count").cast("bigint").alias("questions"))
             .select("questions", "year")
@@ -119,7 +119,7 @@ WHERE tags_distinct IN ({", ".join("'" + t + "'" for t in DEFAULT_TAG_ALLOWLIST)
 def tag_options(spark: SparkSession, root: str,
                 allowlist: Sequence[str] = tuple(DEFAULT_TAG_ALLOWLIST)) -> DataFrame:
     """Allow-listed tags that occur on questions, as dropdown ``label, value`` pairs."""
-    q = P.select_questions(_posts(spark, root), "tags")
+    q = P.select_questions(P.only_tagged(_posts(spark, root), allowlist), "tags")
     return (q.select(F.explode(split_tags("tags")).alias("tag"))
             .where(F.col("tag").isin(list(allowlist)))
             .distinct()

@@ -218,7 +218,8 @@ def stream_tag_activity_windows(spark: SparkSession, root: str, out_dir: str | N
 
     Answers take their tags from the question table as it stands (a stream-static join on
     the question id); rows whose creation time lies beyond the watermark behind the latest
-    time seen are dropped, and each window is emitted once, when the watermark passes it.
+    time seen are dropped. Each micro-batch upserts the windows it changed, so the newest ones are
+    in the table as they stand, before the watermark closes them.
     """
     out_dir = out_dir or new_output_dir(spark, "stream_tag_windows")
     posts_now = (spark.read.schema(SCHEMAS["posts"])
@@ -235,9 +236,9 @@ def stream_tag_activity_windows(spark: SparkSession, root: str, out_dir: str | N
               .select(F.col("window.start").cast("timestamp_ntz").alias("window_start"),
                       F.col("window.end").cast("timestamp_ntz").alias("window_end"), "tag", "answers"))
     table = f"{out_dir}/windows"
-    run_to_end(counts.writeStream.outputMode("append")
+    run_to_end(counts.writeStream.outputMode("update")
                .foreachBatch(lambda df, bid: write_batch(df, bid, table)), f"{out_dir}/checkpoint")
-    return all_rows(spark, table, TAG_WINDOWS_SCHEMA)
+    return latest_rows(spark, table, TAG_WINDOWS_SCHEMA, ["window_start", "window_end", "tag"])
 
 
 EXPERT_MAP_SCHEMA = _schema(

@@ -60,3 +60,24 @@ def test_scans_are_pruned_and_filtered(spark, small):
     assert "PushedFilters: [IsNotNull(post_type_id), EqualTo(post_type_id,2)" in plan
     assert "ReadSchema: struct<post_id:bigint,post_type_id:bigint,tags:string>" in plan
     assert "body" not in plan and "about_me" not in plan
+
+
+def test_questions_without_the_tag_are_dropped_before_any_shuffle(spark):
+    from pyspark.sql import functions as F
+
+    from answerscope.operators import posts as P
+    # Made-up posts: the tag as a part of another, listed twice, alone, in other case; no tags; an answer.
+    rows = [(1, 1, "<c++><java>"), (2, 1, "<c>"), (3, 1, "<c++><c++>"), (4, 1, ""), (5, 1, None), (6, 1, "<C++>"), (7, 2, None)]
+    posts = spark.createDataFrame(rows, "post_id long, post_type_id int, tags string").withColumn(
+        "creation_date", F.lit("2020-01-01").cast("timestamp_ntz"))
+
+    def kept(tags):
+        return sorted(r.post_id for r in P.only_tagged(posts, tags).collect())
+
+    assert kept(["c++"]) == [1, 3, 7]
+    assert kept(["c", ""]) == [2, 4, 7]
+    assert kept([None]) == kept([]) == [7]
+    counts = P.question_tags_year(P.only_tagged(posts, ["c++"])).where("tags_distinct = 'c++'")
+    assert [r.total_count for r in counts.collect()] == [3]
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("arrays_overlap") > plan.rindex("Aggregate")

@@ -86,20 +86,18 @@ def test_stream_posts_dump_ingest(spark, small, tmp_path):
     assert_same_rows(got, D.ingest_posts_dump(spark, small).toPandas())
 
 
-def test_stream_tag_activity_windows_match_closed_days(spark, small, tmp_path):
+def test_stream_tag_activity_windows_match_all_days(spark, small, tmp_path):
     import pandas as pd
     got = S.stream_tag_activity_windows(spark, small, str(tmp_path / "w"), watermark="365 days")
     posts = pd.read_parquet(f"{small}/posts.parquet").drop_duplicates("post_id")
     q = posts[(posts.post_type_id == 1) & posts.tags.notna()][["post_id", "tags"]]
     a = posts[(posts.post_type_id == 2) & posts.creation_date.notna()][["parent_id", "creation_date"]]
-    cutoff = a.creation_date.max() - pd.Timedelta(days=365)
     m = a.merge(q, left_on="parent_id", right_on="post_id")
     m["tag"] = m.tags.str.replace("><", ",", regex=False).str.replace("<", "").str.replace(">", "").str.split(",")
     m = m.explode("tag")
     m["window_start"] = m.creation_date.dt.floor("D")
     m["window_end"] = m.window_start + pd.Timedelta(days=1)
-    want = (m[m.window_end <= cutoff].groupby(["window_start", "window_end", "tag"]).size()
-            .reset_index(name="answers"))
+    want = m.groupby(["window_start", "window_end", "tag"]).size().reset_index(name="answers")
     assert len(want) > 0
     assert_same_rows(got, want)
 
