@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from answerscope.session import work_dir
+
 # Bounds under which a lookup table is shipped to every task instead of shuffled: both its row
 # count and its estimated in-memory size must fit.
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
@@ -37,10 +39,17 @@ def is_bounded(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
     return rows <= max_rows and size <= max_bytes
 
 
+def _pinned(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the work folder, for the size check and the join to read."""
+    work_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
                          max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
     """``broadcast(df)`` when it is within ``max_rows`` rows and ``max_bytes`` bytes, else ``df``
-    for a shuffle join."""
+    for a shuffle join. Either way ``df`` is computed once."""
+    df = _pinned(df)
     if is_bounded(df, max_rows, max_bytes):
         return F.broadcast(df)
     return df
@@ -77,10 +86,11 @@ def lookup_join(big: DataFrame, lookup: DataFrame, key: str, how: str = "inner",
     A lookup within ``max_rows`` rows and ``max_bytes`` bytes is broadcast. A larger one is
     shuffle-joined, except for the keys of ``big`` that each hold more than ``hot_share`` of its
     rows -- at most 1 / ``hot_share`` of them -- whose rows are joined against a broadcast of just
-    their lookup rows. ``how`` is ``inner`` or ``left``; rows with a null key keep the join's semantics.
+    their lookup rows. The lookup is computed once. ``how`` is ``inner`` or ``left``; rows with a null key keep the join's semantics.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be inner or left")
+    lookup = _pinned(lookup)
     if is_bounded(lookup, max_rows, max_bytes):
         return big.join(F.broadcast(lookup), key, how)
     hot = hot_keys(big, key, hot_share)

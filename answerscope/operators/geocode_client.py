@@ -1,17 +1,12 @@
-"""Calling a geocoding service for distinct locations, with bounded retries.
-
-The service is reached through a caller's resolver: ``resolver_factory()`` returns an object
-whose ``lookup(text)`` gives ``(latitude, longitude, matched_name)``, ``None`` for a miss, or
-raises ``GeocodeTimeout`` / ``GeocodeQuotaExceeded``. Each partition builds one resolver and
-works through its locations in Arrow batches; a timeout is retried after a short random pause
-up to ``max_attempts`` times, an exhausted quota ends the partition's lookups with ``quota``
-replies, and any other error fails the task (and, after Spark's retries, the job). Every
-attempt becomes one reply row, the shape of the service's reply log.
+"""Asking a geocoding service for locations.
+
+A service is a function from requests ``(user_location, batch_id, attempt)`` to replies of the
+shape of the service's reply log, one for each request. ``resolver_service`` makes one from a
+client of a live service, ``recorded_service`` from a table of answers.
 """
 
 from __future__ import annotations
 
-import random
 import time
 from collections.abc import Callable, Iterator
 from datetime import datetime
@@ -33,6 +28,9 @@ REPLY_SCHEMA = T.StructType([
 ])
 
 
+Service = Callable[[DataFrame], DataFrame]
+
+
 class GeocodeTimeout(Exception):
     """The service did not answer in time; the lookup may be retried."""
 
@@ -41,65 +39,75 @@ class GeocodeQuotaExceeded(Exception):
     """The service refuses further lookups for now."""
 
 
-def _replies(resolver_factory: Callable, max_attempts: int, min_interval: float,
-             pause: tuple[float, float]):
+def _replies(resolver_factory: Callable, min_interval: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         resolver = resolver_factory()
         exhausted = False
-        last_call = 0.0
+        last_call = float("-inf")
+
+        def reply(text: str) -> tuple:
+            nonlocal exhausted, last_call
+            if exhausted:
+                return "quota", None, None, None
+            time.sleep(max(0.0, min_interval - (time.monotonic() - last_call)))
+            last_call = time.monotonic()
+            try:
+                hit = resolver.lookup(text)
+            except GeocodeTimeout:
+                return "timeout", None, None, None
+            except GeocodeQuotaExceeded:
+                exhausted = True
+                return "quota", None, None, None
+            if hit is None:
+                return "not_found", None, None, None
+            return "ok", float(hit[0]), float(hit[1]), hit[2]
+
         for batch in batches:
-            out = []
-            for text, batch_id in zip(batch["user_location"], batch["batch_id"]):
-                batch_id = int(batch_id)
-                for attempt in range(1, max_attempts + 1):
-                    if exhausted:
-                        out.append((batch_id, text, attempt, "quota", None, None, None, datetime.now()))
-                        break
-                    wait = min_interval - (time.monotonic() - last_call)
-                    if wait > 0:
-                        time.sleep(wait)
-                    last_call = time.monotonic()
-                    try:
-                        hit = resolver.lookup(text)
-                    except GeocodeTimeout:
-                        out.append((batch_id, text, attempt, "timeout", None, None, None, datetime.now()))
-                        if attempt < max_attempts:
-                            time.sleep(random.uniform(*pause))
-                        continue
-                    except GeocodeQuotaExceeded:
-                        exhausted = True
-                        out.append((batch_id, text, attempt, "quota", None, None, None, datetime.now()))
-                        break
-                    if hit is None:
-                        out.append((batch_id, text, attempt, "not_found", None, None, None, datetime.now()))
-                    else:
-                        lat, lon, name = hit
-                        out.append((batch_id, text, attempt, "ok", float(lat), float(lon), name,
-                                    datetime.now()))
-                    break
-            yield pd.DataFrame(out, columns=[f.name for f in REPLY_SCHEMA.fields])
+            yield pd.DataFrame(
+                [(batch_id, text, attempt, *reply(text), datetime.now())
+                 for text, batch_id, attempt in batch.itertuples(index=False, name=None)],
+                columns=REPLY_SCHEMA.names)
     return run
 
 
-def lookup_locations(locations: DataFrame, resolver_factory: Callable,
-                     max_attempts: int = 3, min_interval: float = 0.0,
-                     pause: tuple[float, float] = (1.0, 2.0), partitions: int | None = None
-                     ) -> DataFrame:
-    """Reply rows of the service for each ``user_location, batch_id`` row of ``locations``.
+def resolver_service(resolver_factory: Callable, min_interval: float = 0.0,
+                     clients: int | None = None) -> Service:
+    """A live service, reached through the caller's client.
 
-    ``partitions`` sets how many clients run at once; the total request rate is then at most
-    ``partitions / min_interval`` per second. Store the result before using it twice: a task
-    that Spark re-runs calls the service again.
+    ``resolver_factory()`` returns an object whose ``lookup(text)`` gives ``(latitude, longitude,
+    matched_name)``, ``None`` for a miss, or raises ``GeocodeTimeout`` or ``GeocodeQuotaExceeded``.
+    Each partition has one client. Once its quota is exhausted, its other requests get ``quota``
+    without a call; any other error fails the job. ``clients`` sets how many partitions ask at
+    once, so that at most ``clients / min_interval`` requests are made each second. A task that
+    Spark runs again asks again.
     """
-    src = locations.select("user_location", F.col("batch_id").cast("int"))
-    if partitions:
-        src = src.repartition(partitions, "user_location")
-    return src.mapInPandas(_replies(resolver_factory, max_attempts, min_interval, pause),
-                           REPLY_SCHEMA)
+    def ask(requests: DataFrame) -> DataFrame:
+        requests = requests.select("user_location", "batch_id", "attempt")
+        if clients:
+            requests = requests.repartition(clients, "user_location")
+        return requests.mapInPandas(_replies(resolver_factory, min_interval), REPLY_SCHEMA)
+    return ask
+
+
+def recorded_service(answers: DataFrame) -> Service:
+    """A service that gives the answers of a table ``(request_id, location, attempt, status, ...)``.
+
+    Of several answers to one attempt the one with the smallest ``request_id`` counts. A request
+    without any gets ``timeout``.
+    """
+    fields = ["status", "latitude", "longitude", "matched_name"]
+    answers = answers.groupBy(F.col("location").alias("user_location"), "attempt").agg(
+        F.min_by(F.struct(*fields), "request_id").alias("answer"))
+
+    def ask(requests: DataFrame) -> DataFrame:
+        return requests.join(answers, ["user_location", "attempt"], "left").select(
+            "batch_id", F.col("user_location").alias("location"), "attempt",
+            F.coalesce("answer.status", F.lit("timeout")).alias("status"),
+            *[f"answer.{field}" for field in fields[1:]],
+            F.localtimestamp().alias("replied_at"))
+    return ask
 
 
 def with_reply_ids(replies: DataFrame, first_id: int) -> DataFrame:
     """Give each reply a unique id from ``first_id`` on (unique, not contiguous)."""
     return replies.withColumn("reply_id", F.lit(first_id) + F.monotonically_increasing_id())
-
-

@@ -9,6 +9,8 @@ log and the users are always joined with shuffles on the location text.
 from __future__ import annotations
 
 import logging
+import random
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -363,44 +365,77 @@ def _exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
-def geocode_pending_locations(spark: SparkSession, root: str, appended: str, resolver_factory,
-                              batch_size: int = 15000, max_attempts: int = 3,
-                              min_interval: float = 0.0, clients: int | None = None,
-                              pause: tuple[float, float] = (1.0, 2.0)) -> DataFrame:
-    """Send the located locations the reply log has not settled to the service, batch by batch.
+GEOCODE_PENDING_LOCATIONS_SQL = f"""
+WITH s AS (SELECT location, attempt,
+                  arg_min(struct_pack(status := status, latitude := latitude, longitude := longitude),
+                          request_id) AS reply
+           FROM geo_service GROUP BY location, attempt),
+r AS (SELECT p.user_location, n.attempt, coalesce(s.reply.status, 'timeout') AS status,
+             s.reply.latitude AS latitude, s.reply.longitude AS longitude
+      FROM ({RESUME_GEOCODING_SQL}) p CROSS JOIN range(1, 6) n(attempt)
+      LEFT JOIN s ON s.location = p.user_location AND s.attempt = n.attempt),
+e AS (SELECT user_location, coalesce(min(attempt) FILTER (WHERE status <> 'timeout'), 5) AS attempts
+      FROM r GROUP BY user_location)
+SELECT user_location, status, CASE WHEN status = 'ok' THEN latitude END AS latitude,
+       CASE WHEN status = 'ok' THEN longitude END AS longitude, CAST(attempts AS INTEGER) AS attempts
+FROM e JOIN r USING (user_location) WHERE r.attempt = e.attempts
+"""
+
+
+def geocode_pending_locations(spark: SparkSession, root: str, service: GC.Service | None = None,
+                              appended: str | None = None, batch_size: int = 15000,
+                              max_attempts: int = 5, pause: tuple[float, float] = (1.0, 2.0)) -> DataFrame:
+    """Ask the service for the located locations that the reply log has not settled.
+
+    ``service`` is one of ``operators.geocode_client``; without one, the answers recorded in the
+    table ``geo_service`` are taken. Requests that time out are repeated after a random pause of
+    ``pause`` seconds, up to ``max_attempts`` requests in all; any other reply ends a lookup.
 
-    Settled locations (an ``ok`` or ``not_found`` reply) are never re-sent. The pending ones
-    get new batch ids after the largest in the log, and each batch's replies are appended
-    under ``appended`` as its own ``batch_id`` partition in one job, so finished batches are
-    never rewritten and a stopped run loses at most the batch in flight. Returns the replies
-    this run appended.
+    Locations are sent in batches numbered after the largest in the log. The replies to each
+    attempt of a batch are appended under ``appended`` before the next is made, so a run that
+    follows a stopped one never asks again for a location that was answered. Returns
+    ``user_location, status, latitude, longitude, attempts`` for each location looked up.
     """
+    appended = appended or new_output_dir(spark, "geo_replies")
+    service = service or GC.recorded_service(read_table(spark, root, "geo_service"))
     log_ = reply_log(spark, root, appended)
     stage = new_output_dir(spark, "pending_lookups")
-    pending = resume_locations(spark, root, log_)
-    write_parquet(pending.select("user_location"), stage)
-    pending = read_parquet(spark, stage)
+    write_parquet(resume_locations(spark, root, log_).select("user_location"), f"{stage}/all")
+    pending = read_parquet(spark, f"{stage}/all")
     n_pending = pending.count()
     if n_pending == 0:
-        return spark.createDataFrame([], GC.REPLY_SCHEMA).withColumn("reply_id", F.lit(0).cast("long"))
-    first_batch, first_reply = log_.agg(F.max("batch_id"), F.max("reply_id")).first()
-    first_batch = (first_batch if first_batch is not None else -1) + 1
-    first_reply = (first_reply if first_reply is not None else 0) + 1
+        return spark.createDataFrame(
+            [], "user_location string, status string, latitude double, longitude double, attempts int")
+    last_batch, last_reply = log_.agg(F.coalesce(F.max("batch_id"), F.lit(-1)),
+                                      F.coalesce(F.max("reply_id"), F.lit(0))).first()
     n = G.batch_count(n_pending, batch_size)
-    batched = pending.withColumn(
-        "batch_id", F.lit(first_batch) + G.stable_batch_id(F.col("user_location"), n))
     # One folder per batch, so that each lookup job reads only its own locations.
-    write_parquet(batched.repartition("batch_id"), f"{stage}_batches", partition_by=["batch_id"])
-    batched = read_parquet(spark, f"{stage}_batches")
-    for b in range(first_batch, first_batch + n):
-        replies = GC.lookup_locations(batched.where(F.col("batch_id") == b), resolver_factory,
-                                      max_attempts, min_interval, pause, clients)
-        (GC.with_reply_ids(replies, first_reply).write.mode("append").partitionBy("batch_id")
-         .parquet(appended))
-        # Ids go on after the batch's largest, however many tasks wrote it.
-        first_reply = max(first_reply, (spark.read.parquet(appended).where(F.col("batch_id") == b)
-                                        .agg(F.max("reply_id")).first()[0] or 0) + 1)
-    return spark.read.parquet(appended).where(F.col("batch_id") >= first_batch)
+    write_parquet(pending.withColumn("batch_id", F.lit(last_batch + 1) + G.stable_batch_id(
+        F.col("user_location"), n)).repartition("batch_id"), f"{stage}/batches", partition_by=["batch_id"])
+    batches = read_parquet(spark, f"{stage}/batches")
+    for batch_id in range(last_batch + 1, last_batch + 1 + n):
+        requests = batches.where(F.col("batch_id") == batch_id)
+        for attempt in range(1, max_attempts + 1):
+            replies = service(requests.withColumn("attempt", F.lit(attempt)))
+            write_parquet(GC.with_reply_ids(replies, last_reply + 1), appended,
+                          partition_by=["batch_id", "attempt"], mode="append")
+            replies = read_parquet(spark, appended).where(
+                (F.col("batch_id") == batch_id) & (F.col("attempt") == attempt))
+            timed_out = F.col("status") == G.TIMEOUT
+            largest, repeats = replies.agg(F.max("reply_id"), F.count_if(timed_out)).first()
+            last_reply = largest or last_reply
+            if not repeats:
+                break
+            requests = replies.where(timed_out).select(F.col("location").alias("user_location"), "batch_id")
+            if attempt < max_attempts:
+                time.sleep(random.uniform(*pause))
+    last = F.max_by(F.struct("status", "latitude", "longitude"), "attempt")
+    hit = F.col("last.status") == G.OK
+    return (read_parquet(spark, appended).where(F.col("batch_id") > last_batch)
+            .groupBy(F.col("location").alias("user_location"))
+            .agg(last.alias("last"), F.max("attempt").alias("attempts"))
+            .select("user_location", "last.status", F.when(hit, F.col("last.latitude")).alias("latitude"),
+                    F.when(hit, F.col("last.longitude")).alias("longitude"), "attempts"))
 
 
 def resume_locations(spark: SparkSession, root: str, replies: DataFrame) -> DataFrame:

@@ -31,6 +31,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "geo_replies": _schema(
         ("reply_id", _L), ("batch_id", _I), ("location", _S), ("attempt", _I), ("status", _S),
         ("latitude", _D), ("longitude", _D), ("matched_name", _S), ("replied_at", _TS)),
+    "geo_service": _schema(
+        ("request_id", _L), ("location", _S), ("attempt", _I), ("status", _S), ("latitude", _D),
+        ("longitude", _D), ("matched_name", _S)),
     "places": _schema(
         ("place_key", _S), ("latitude", _D), ("longitude", _D), ("city", _S), ("state", _S),
         ("country", _S)),

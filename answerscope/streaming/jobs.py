@@ -20,7 +20,7 @@ from answerscope.plans.locations import LOCATED_USERS_SQL
 from answerscope.session import new_output_dir
 from answerscope.sources import dump_xml as X
 from answerscope.sources.tables import SCHEMAS
-from answerscope.streaming.changes import (DEFAULT_COMPACT_EVERY, all_rows,
+from answerscope.streaming.changes import (DEFAULT_COMPACT_EVERY, all_rows, all_rows_with_batch,
                                            current_table, latest_rows, next_batch_id, run_to_end,
                                            stream_table, summed_rows, write_batch, written_since)
 
@@ -36,7 +36,6 @@ QUESTION_TAGS_YEAR_SCHEMA = _schema(("month", _I), ("year", _I), ("tags_distinct
 USER_TAG_COUNTS_SCHEMA = _schema(("post_ans_user_id", _L), ("tags_distinct", _S),
                                  ("total_count", _L))
 LOOKUP_STATE_SCHEMA = _schema(("user_location", _S), ("first_user_id", _L), ("users", _L))
-LOOKUP_QUEUE_SCHEMA = _schema(("user_location", _S), ("first_seen_user_id", _L))
 COORDINATES_SCHEMA = _schema(("user_location", _S), ("status", _S), ("latitude", _D),
                              ("longitude", _D), ("replies", _L), ("batches", _L))
 POSTS_INGEST_SCHEMA = _schema(
@@ -150,19 +149,15 @@ def stream_new_lookup_locations(spark: SparkSession, root: str, out_dir: str | N
                                 ) -> DataFrame:
     """Queue each usable location text for geocoding the first time it is seen.
 
-    One stream appends a location to the lookup queue once (its seen-location state lives in
-    the checkpoint); another keeps per-location state: smallest user id and distinct users.
-    Returns the state table.
+    Keeps, for each location, the smallest user id and the number of users, summed up in every
+    task before they reach the state, so a location that very many users typed is no burden. The
+    batch that first brought a location puts it in the ``lookup_queue``. Returns the state table.
     """
     out_dir = out_dir or new_output_dir(spark, "stream_lookup_locations")
     members = stream_table(spark, root, "members", glob, max_files_per_trigger)
     located = (members.where(is_located("location"))
                .select("user_id", F.col("location").alias("user_location"))
                .dropDuplicates(["user_id"]))
-    queue = (located.dropDuplicates(["user_location"])
-             .select("user_location", F.col("user_id").alias("first_seen_user_id")))
-    run_to_end(queue.writeStream.foreachBatch(
-        lambda df, bid: write_batch(df, bid, f"{out_dir}/queue")), f"{out_dir}/checkpoint_queue")
     state = located.groupBy("user_location").agg(F.min("user_id").alias("first_user_id"),
                                                   F.count(F.lit(1)).alias("users"))
     run_to_end(state.writeStream.outputMode("update").foreachBatch(
@@ -170,9 +165,15 @@ def stream_new_lookup_locations(spark: SparkSession, root: str, out_dir: str | N
     return latest_rows(spark, f"{out_dir}/state", LOOKUP_STATE_SCHEMA, ["user_location"])
 
 
-def lookup_queue(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The locations ``stream_new_lookup_locations`` queued, each once."""
-    return all_rows(spark, f"{out_dir}/queue", LOOKUP_QUEUE_SCHEMA)
+def lookup_queue(spark: SparkSession, out_dir: str, first_batch: int = 0) -> DataFrame:
+    """The locations that ``stream_new_lookup_locations`` queued, each once, under the batch that brought it.
+
+    A consumer that has taken all batches before ``first_batch`` gets only those that came since.
+    """
+    return (all_rows_with_batch(spark, f"{out_dir}/state", LOOKUP_STATE_SCHEMA).groupBy("user_location")
+            .agg(F.min_by("first_user_id", "batch_id").alias("first_seen_user_id"),
+                 F.min("batch_id").alias("batch_id"))
+            .where(F.col("batch_id") >= first_batch))
 
 
 def stream_geocode_merge(spark: SparkSession, root: str, out_dir: str | None = None,

@@ -7,6 +7,7 @@ import io
 from pyspark.sql import functions as F
 
 from answerscope.operators import posts as P
+from answerscope.plans.locations import located_users_of, settled_replies_of
 
 SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -143,3 +144,11 @@ def test_size_bound_counts_nested_and_binary_values(spark):
         F.repeat(F.lit("b"), 500).cast("binary").alias("blob"))
     assert not is_bounded(df, max_rows=100, max_bytes=50 * 500)
     assert is_bounded(df, max_rows=100, max_bytes=50 * 2000)
+
+
+def test_lookup_is_computed_once(spark, small):
+    from answerscope.operators.broadcast import lookup_join
+
+    joined = lookup_join(located_users_of(spark, small), settled_replies_of(spark, small), "user_location")
+    assert {f.rsplit("/", 1)[1] for f in joined.inputFiles()} == {"members.parquet"}
+    assert joined.count() > 0

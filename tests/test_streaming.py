@@ -78,6 +78,9 @@ def test_stream_new_lookup_locations_queues_each_once(spark, small, tmp_path):
     assert_same_rows(spark.createDataFrame(got), duck(small, S.NEW_LOOKUP_LOCATIONS_SQL))
     queue = S.lookup_queue(spark, out_holder["out"]).toPandas()
     assert sorted(queue.user_location) == sorted(want.user_location)
+    newer = S.lookup_queue(spark, out_holder["out"], first_batch=1).toPandas()
+    assert set(newer.user_location) == set(queue.user_location[queue.batch_id >= 1])
+    assert 0 < len(newer) < len(queue)
 
 
 def test_stream_posts_dump_ingest(spark, small, tmp_path):
