@@ -11,13 +11,13 @@ from answerscope.llm.packing import default_tokenizer, document_sequences, pack_
 from answerscope.llm.tokens import load_encoding, token_ids
 
 TEXTS = [None, "", " ", "one", "The quick brown fox doesn't jump.\n\n  Twice  \t", "éöü ß 漢字 🎉 12345", "x" * 30_000,
-         "word " * 5_000, "<|endoftext|>"] + [f"text {i} " * (i % 90) for i in range(300)]
+         "word " * 5_000, "<|endoftext|>", "one<|endoftext|> two", "a" + " " * 1_100_000 + "b", "\n\t" * 600_000] + [
+    f"text {i} " * (i % 90) for i in range(300)]
 
 
 def reference():
     tokenizer = Tokenizer.from_file(default_tokenizer())
-    tokenizer.encode_special_tokens = True
-    return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+    return lambda text: [*tokenizer.encode(text or "").ids, 0]
 
 
 def test_ids_equal_the_tokenizers_library():
