@@ -3,7 +3,8 @@
 A filter is a random direction, and a vector passes it when it points far enough that way. Close
 vectors pass many of the same filters, others hardly share any, so vectors are joined on the
 filters they pass and the pairs are verified. Directions join one random code word for each half
-of the dimensions (a product code). A vector finds all filters that it passes by adding up
+of the dimensions (a product code), after a random rotation that spreads every vector's weight
+evenly over both halves. A vector finds all filters that it passes by adding up
 its scores with the words of both halves, without looking at every direction.
 """
 
@@ -21,35 +22,47 @@ from answerscope.llm.storage import read_table, small_side, stored
 
 MIN_COSINE = 0.93
 
-# Independent product codes, and the filters of each that a vector passes on average. Two vectors
-# at a cosine of 0.93 have one in common in more than 99 cases of 100, whatever the table's size.
-CODES = 8
+# Filters of each product code that a vector passes on average, and the words of a small table's
+# codes. Narrower caps part close vectors more often, so each doubling of the words adds a code to
+# the first ones. Simulated with up to 140,000 words (a billion vectors), two vectors at a cosine
+# of 0.93 have a filter in common in more than 99 cases of 100.
+CODES = 9
 FILTERS_PASSED = 8
+LEAST_WORDS = 512
+# Shorter vectors are rotated into so many dimensions, as few cannot share out the weight evenly.
+LEAST_DIMS = 64
 # Filters of a code for each distinct vector: keeps chance meetings in proportion to the vectors.
 FILTERS_PER_VECTOR = 20
 
 
+def _rotation(random: np.random.Generator, width: int) -> np.ndarray:
+    """A uniformly random orthogonal matrix."""
+    q, r = np.linalg.qr(random.standard_normal((width, width)))
+    return (q * np.sign(np.diag(r))).astype(np.float32)
+
+
 class CapFilters:
     """Product codes of random directions for vectors of ``dims`` dimensions.
 
-    A direction joins one code word for either half of the dimensions, which each code deals out
+    A direction joins one code word for either half of the dimensions, which each code rotates
     anew. ``n_vectors`` sets how many words there are: more vectors get more and narrower caps.
     """
 
     def __init__(self, dims: int, n_vectors: int, seed: int = 7):
         random = np.random.Generator(np.random.PCG64(seed))
-        self.words = max(512, int((FILTERS_PER_VECTOR * n_vectors) ** 0.5))
+        self.words = max(LEAST_WORDS, int((FILTERS_PER_VECTOR * n_vectors) ** 0.5))
         self.least = NormalDist().inv_cdf(1 - FILTERS_PASSED / self.words**2)
-        self.codes = [(random.permutation(dims), random.standard_normal((dims, self.words), dtype=np.float32))
-                      for _ in range(CODES)]
+        width = max(dims, LEAST_DIMS)
+        self.codes = [(_rotation(random, width)[:dims], random.standard_normal((width, self.words), dtype=np.float32))
+                      for _ in range(CODES + int(np.log2(self.words / LEAST_WORDS)))]
 
     def passed(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All filters whose direction scores at least ``least`` with a unit vector: rows and filters."""
         rows, filters = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        half = vectors.shape[1] // 2
-        for number, (order, words) in enumerate(self.codes):
-            dealt = vectors[:, order].astype(np.float32)
-            first, second = dealt[:, :half] @ words[:half], dealt[:, half:] @ words[half:]
+        vectors = vectors.astype(np.float32)
+        for number, (rotation, words) in enumerate(self.codes):
+            rotated, half = vectors @ rotation, len(words) // 2
+            first, second = rotated[:, :half] @ words[:half], rotated[:, half:] @ words[half:]
             for row, (x, y) in enumerate(zip(first, second)):
                 # Only words that reach the threshold with the best of the other half can count.
                 i, j = np.flatnonzero(x >= self.least - y.max()), np.flatnonzero(y >= self.least - x.max())

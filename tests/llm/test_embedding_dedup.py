@@ -57,3 +57,17 @@ def test_pairs_at_the_threshold_share_a_filter():
                      np.stack([0.93 * x + (1 - 0.93**2) ** 0.5 * y for x, y in pairs])):
             found.append(set(zip(*(a.tolist() for a in filters.passed(side)))))
         assert len({row for row, _ in found[0] & found[1]}) >= 0.98 * len(pairs)
+
+
+def test_close_vectors_with_one_dominant_dimension_share_a_filter():
+    rng = np.random.default_rng(12)
+    for dims, n_vectors in ((64, 2_000), (64, 1_000_000), (3, 2_000)):
+        x = rng.standard_normal((400, dims)) * 0.03
+        x[:, 0] = 1
+        x /= np.linalg.norm(x, axis=1, keepdims=True)
+        y = rng.standard_normal((400, dims))
+        y -= (x * y).sum(axis=1, keepdims=True) * x
+        y = 0.93 * x + (1 - 0.93**2) ** 0.5 * y / np.linalg.norm(y, axis=1, keepdims=True)
+        filters = CapFilters(dims, n_vectors)
+        found = [set(zip(*(a.tolist() for a in filters.passed(side)))) for side in (x, y)]
+        assert len({row for row, _ in found[0] & found[1]}) >= 0.98 * len(x)
