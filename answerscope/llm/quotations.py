@@ -12,15 +12,18 @@ from collections.abc import Iterator
 
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from answerscope.llm.storage import stored
+from answerscope.llm.storage import small_side, stored
 
 _QUOTE_MARKS = re.compile(r"^(?:[ \t]?>)+")
 # The line that mail programs put before a quote.
 _ATTRIBUTION = re.compile(r"^.{0,200}\b(?:wrote|writes|schrieb|a écrit|escribió) ?:$")
 
+# Passages that more messages of a conversation wrote say little about which one a quote answers.
+FEW_WRITERS = 16
+
 
 def passages(text: str) -> Iterator[tuple[int, str]]:
     """The passages of a message with their quote level: lines of one level up to an empty one."""
@@ -77,19 +80,45 @@ def parse_quotes(messages: DataFrame) -> DataFrame:
 def answered_messages(parsed: DataFrame) -> DataFrame:
     """``(message_id, parent_id)``: the message that each one answers.
 
-    That is the first writer of the least deeply quoted passages, and of those who wrote such
-    passages the one with most of them. "First" is by ``message_id`` where several wrote the same.
+    That is, of those who wrote the least deeply quoted passages, the one with most of them, and the
+    smallest ``message_id`` of several. Passages of more than ``FEW_WRITERS`` only decide between the
+    writers that rarer ones name. Where all are that frequent, each writer's are counted, once for
+    all messages that quote the same passages.
     """
     found = parsed.select("conv_id", "message_id", F.explode("passages").alias("passage")).select(
         "conv_id", "message_id", "passage.*")
-    writers = found.where("level = 0").groupBy("conv_id", "hash").agg(
-        F.min("message_id").alias("writer"), F.max("message_id").alias("other"))
-    quoted = found.where("level > 0").join(writers, ["conv_id", "hash"])
+    written = found.where("level = 0").select("conv_id", "hash", F.col("message_id").alias("writer"))
+    known = written.groupBy("conv_id", "hash").agg(
+        F.count(F.lit(1)).alias("writers"), F.min("writer").alias("lowest"), F.max("writer").alias("highest"))
     # A message that repeats a passage in its own words quotes someone else.
-    writer = F.when(F.col("writer") == F.col("message_id"), F.col("other")).otherwise(F.col("writer"))
-    return (quoted.withColumn("writer", writer).where("writer <> message_id")
-            .groupBy("message_id", "level", "writer").count().groupBy("message_id")
-            .agg(F.min_by("writer", F.struct("level", -F.col("count"), "writer")).alias("parent_id")))
+    quotes = found.where("level > 0").join(known, ["conv_id", "hash"]).where(
+        "lowest <> message_id or highest <> message_id")
+    quotes = stored(quotes.groupBy("conv_id", "message_id", "level").agg(
+        F.collect_list(F.when(F.col("writers") <= FEW_WRITERS, F.col("hash"))).alias("rare"),
+        F.array_sort(F.collect_list(F.when(F.col("writers") > FEW_WRITERS, F.col("hash")))).alias("frequent"))
+        .groupBy("conv_id", "message_id").agg(F.min_by(F.struct("rare", "frequent"), "level").alias("quoted"))
+        .select("conv_id", "message_id", "quoted.*"), "quoted_passages")
+
+    named = stored(quotes.select("conv_id", "message_id", F.explode("rare").alias("hash"))
+                   .join(written, ["conv_id", "hash"]).where("writer <> message_id")
+                   .groupBy("conv_id", "message_id", "writer").agg(F.count(F.lit(1)).alias("n")), "named_writers")
+    also = (quotes.where("size(rare) > 0").select("message_id", F.explode("frequent").alias("hash"))
+            .join(named.drop("n"), "message_id").join(written, ["conv_id", "hash", "writer"])
+            .select("conv_id", "message_id", "writer", F.lit(1).cast("long").alias("n")))
+    answers = (named.unionByName(also).groupBy("message_id", "writer").agg(F.sum("n").alias("n"))
+               .groupBy("message_id").agg(F.min_by("writer", F.struct(-F.col("n"), "writer")).alias("parent_id")))
+
+    vague = quotes.where("size(rare) = 0").select("conv_id", "message_id", "frequent")
+    sets = stored(vague.select("conv_id", "frequent").distinct()
+                  .select("conv_id", "frequent", F.explode("frequent").alias("hash")), "frequent_passages")
+    # The second best is for the best writer itself, which may quote the same passages.
+    best = Window.partitionBy("conv_id", "frequent").orderBy(F.desc("n"), "writer")
+    ranked = stored(written.join(small_side(sets), ["conv_id", "hash"]).groupBy("conv_id", "frequent", "writer")
+                    .agg(F.count(F.lit(1)).alias("n")).withColumn("place", F.row_number().over(best))
+                    .where("place <= 2").select("conv_id", "frequent", "writer", "place"), "frequent_writers")
+    return answers.unionByName(
+        vague.join(small_side(ranked), ["conv_id", "frequent"]).where("writer <> message_id")
+        .groupBy("message_id").agg(F.min_by("writer", "place").alias("parent_id")))
 
 
 def thread_places(parents: DataFrame) -> DataFrame:

@@ -35,6 +35,19 @@ def test_reply_order(spark):
     assert reply_conversations(messages.limit(0)).count() == 0
 
 
+def test_frequent_passages_do_not_hide_the_writer(spark):
+    texts = {1: "Thanks", 2: "Thanks\n\nUse a sorted index", 3: "> Thanks\n>\n> Use a sorted index\n\nDone",
+             **{i: "Regards" for i in range(10, 40)}, 40: "Regards\n\nIt works", 41: "Regards\n\nBye",
+             50: "> Regards\n>\n> It works\n\nGood", 51: "> Regards\n\nSame", 10: "> Regards\n\nRegards",
+             **{i: "Hello\n\nCheers" if i == 80 else "Hello" if i % 2 else "Cheers" for i in range(60, 100)},
+             101: "> Hello\n>\n> Cheers\n\nYes"}
+    messages = spark.createDataFrame([(1, i, "user", text) for i, text in texts.items()],
+                                     "conv_id long, message_id long, role string, text string")
+    found = {r["message_id"]: r["parent_id"] for r in reply_conversations(messages).collect()}
+    answers = {3: 2, 50: 40, 51: 10, 10: 11, 101: 80}
+    assert found == {i: answers.get(i) for i in texts}
+
+
 def test_long_threads_and_circles(spark):
     parents = [(i, i - 1 if i else None) for i in range(70)] + [(100, 101), (101, 100), (102, 100)]
     found = {r[0]: tuple(r)[1:] for r in thread_places(
