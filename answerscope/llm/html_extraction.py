@@ -12,13 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerscope.llm.page_elements import Page, read_page
-from answerscope.llm.storage import BROADCAST_ROWS, read_table, stored
+from answerscope.llm.storage import read_table, small_side, stored
 from answerscope.llm.url_filters import url_host
 
-# An element belongs to the template on so many different pages, and so large a share of the host's.
-# As it takes a share, a host has at most 1 / share times as many as its average page has elements.
+# An element that so many different pages of a host hold belongs to its template.
 MIN_TEMPLATE_PAGES = 5
-MIN_TEMPLATE_SHARE = 0.02
 
 # Elements that are never main text.
 BOILERPLATE = frozenset(
@@ -82,28 +80,29 @@ def main_text(page: Page, template: frozenset[int] | set[int] = frozenset()) ->
     return "\n\n".join(block for block in joined if block)
 
 
-def site_templates(pages: DataFrame, min_pages: int = MIN_TEMPLATE_PAGES,
-                   min_share: float = MIN_TEMPLATE_SHARE) -> DataFrame:
-    """``(host, element)``: hashes of the elements that recur across the pages of a host.
+def page_templates(pages: DataFrame, min_pages: int = MIN_TEMPLATE_PAGES) -> DataFrame:
+    """``(host, source, template)``: hashes of the elements that a page shares with others of its host.
 
-    Copies of a page count once.
+    ``pages`` has ``(host, source, html)``, where ``source`` is equal for equal ``html``. Copies of a page
+    count once. Pages without such elements are left out.
     """
     def rows(batches):
         for batch in batches:
             read = [read_page(html or "") for html in batch.column("html").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("host"), pa.array([page.hashes[0] for page in read], pa.int64()),
+                [batch.column("host"), batch.column("source"), pa.array([page.hashes[0] for page in read], pa.int64()),
                  pa.array([list(template_candidates(page)) for page in read], pa.list_(pa.int64()))],
-                names=["host", "page", "elements"])
+                names=["host", "source", "page", "elements"])
 
-    found = stored(pages.select(url_host("url").alias("host"), F.col("html").cast("string"))
-                   .mapInArrow(rows, "host string, page long, elements array<long>")
-                   .dropDuplicates(["host", "page"]), "page_elements")
-    hosts = found.groupBy("host").agg(F.count(F.lit(1)).alias("n_pages"))
-    counts = (found.select("host", F.explode("elements").alias("element")).groupBy("host", "element")
-              .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages))
-    return stored(counts.join(hosts, "host").where(F.col("n") >= min_share * F.col("n_pages"))
-                  .select("host", "element"), "site_templates")
+    found = stored(pages.select("host", "source", "html")
+                   .mapInArrow(rows, "host string, source long, page long, elements array<long>")
+                   .dropDuplicates(["host", "source"]), "page_elements")
+    recurring = stored(found.dropDuplicates(["host", "page"]).select("host", F.explode("elements").alias("element"))
+                       .groupBy("host", "element").agg(F.count(F.lit(1)).alias("n"))
+                       .where(F.col("n") >= min_pages).select("host", "element"), "site_templates")
+    return stored(found.select("host", "source", F.explode("elements").alias("element"))
+                  .join(small_side(recurring), ["host", "element"])
+                  .groupBy("host", "source").agg(F.collect_list("element").alias("template")), "page_templates")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -121,13 +120,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()),
                  pa.array([len(text) for text in texts], pa.int64())], names=["page_id", "url", "text", "n_chars"])
 
-    elements = site_templates(pages)
-    templates = elements.groupBy("host").agg(F.collect_list("element").alias("template"))
-    if elements.count() <= BROADCAST_ROWS:
-        templates = F.broadcast(templates)
     kind = pages.schema["page_id"].dataType.simpleString()
-    return (pages.select("page_id", "url", F.col("html").cast("string"), url_host("url").alias("host"))
-            .join(templates, "host", "left").select("page_id", "url", "html", "template")
+    pages = pages.select("page_id", "url", F.col("html").cast("string"), url_host("url").alias("host")).withColumn(
+        "source", F.xxhash64("html"))
+    return (pages.join(page_templates(pages), ["host", "source"], "left").select("page_id", "url", "html", "template")
             .mapInArrow(rows, f"page_id {kind}, url string, text string, n_chars long"))
 
 
