@@ -12,7 +12,7 @@ are never compared:
   found to be linked with it take over the leader's answers: they are in its group already and
   are not compared with each other.
 * What is left are pairs of one list in different groups. Sizes and positions in the list entries
-  bound the overlap still possible, and entries that cannot reach the threshold are skipped.
+  bound the overlap still possible, and pairs that cannot reach the threshold are dropped.
 * Before two sets are compared, short parity bitmaps bound how much they differ at least.
 """
 
