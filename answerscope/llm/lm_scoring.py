@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from answerscope.llm.storage import read_table, stored
 from answerscope.llm.words import ngram_hashes, text_blocks, word_hashes
 
-# Longer n-grams hardly recur between documents: of all runs of three words most occur once.
-ORDER = 2
+# Two words of context tell fluent text from common word pairs in a row.
+ORDER = 3
 BACKOFF = 0.4
 
 BLOCK_WORDS = 1 << 20

@@ -55,7 +55,15 @@ def test_matches_plain_counts(spark, monkeypatch, order):
 def test_whole_table(spark, small):
     texts = dict(map(tuple, spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text").collect()))
     found = {r["doc_id"]: r["score"] for r in lm_scoring.document_scores(spark, small).collect()}
-    plain = dict(zip(texts, expected(texts.values(), 2)))
+    plain = dict(zip(texts, expected(texts.values(), 3)))
     assert found.keys() == texts.keys()
     ascii_only = [i for i, text in texts.items() if text and text.isascii()]
     assert ascii_only and all(found[i] == pytest.approx(plain[i][1], abs=0.02) for i in ascii_only)
+
+
+def test_scrambled_word_pairs_score_below_fluent_text(spark):
+    # "a b" and "b c" are as common as "b d", but "a b d" never occurs elsewhere.
+    texts = ["a b c"] * 20 + ["e b d"] * 20 + ["a b d"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = {r["doc_id"]: r["score"] for r in lm_scoring.score_documents(docs).collect()}
+    assert scores[40] < scores[0] - 0.1
