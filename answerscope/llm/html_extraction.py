@@ -7,6 +7,8 @@ Elements that say what they are (menus, footers, adverts, comments) go even wher
 
 from __future__ import annotations
 
+import re
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,14 +25,20 @@ BOILERPLATE = frozenset(
     "aside button canvas datalist dialog footer form head iframe menu nav noscript object script select style svg template "
     "textarea title xmp".split())
 
-# Words of class, id and role attributes that mark menus, notices, adverts and reader comments.
-BOILERPLATE_LABELS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
-    "cookie cookies disqus footer gdpr menu modal nav navbar navigation newsletter notice notices popup promo related "
-    "search share sharing sidebar skip social sponsor sponsored subscribe widget".split())
+# Words of class, id and role attributes that mark adverts, and those that mark menus, notices and reader comments.
+ADVERT_LABELS = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
+BOILERPLATE_LABELS = ADVERT_LABELS | frozenset(
+    "banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus footer gdpr menu "
+    "modal nav navbar navigation newsletter notice notices popup related search share sharing sidebar skip social subscribe "
+    "widget".split())
+# Words that say nothing about the content, as in ``comment-list``.
+NEUTRAL_LABELS = frozenset(
+    "area bar block body box button buttons container content group header inner item items links list main outer panel "
+    "section slot thread top bottom left right wrap wrapper".split())
 
 # Running text: a passage or licence line that many articles quote is no template.
 PROSE = frozenset("a b blockquote code em h1 h2 h3 h4 h5 h6 i li ol p pre span strong table tbody td th tr u ul".split())
+PARAGRAPHS = frozenset("blockquote code h1 h2 h3 h4 h5 h6 p pre".split())
 MAIN = frozenset(["article", "main"])
 
 
@@ -41,12 +49,25 @@ def _in_main(page: Page) -> list[bool]:
     return inside
 
 
+def _is_labelled(page: Page, element: int, in_main: bool) -> bool:
+    """Whether a label marks the element as boilerplate.
+
+    Around an article one word is enough. Inside, the label as a whole has to say so, since ``share-price`` and
+    ``related-work`` are content, and a paragraph goes only as an advert.
+    """
+    marks = ADVERT_LABELS if in_main and page.names[element] in PARAGRAPHS else BOILERPLATE_LABELS
+    for label in page.labels[element]:
+        words = {word for word in re.split(r"[^a-z]+", label) if word}
+        if words & marks and (not in_main or words <= marks | NEUTRAL_LABELS):
+            return True
+    return False
+
+
 def _is_boilerplate(page: Page, element: int, in_main: bool) -> bool:
     name = page.names[element]
     if name in MAIN or name in ("html", "body"):
-        return bool(page.labels[element] & {"comment", "comments"}) and name in MAIN
-    return (name in BOILERPLATE or (name == "header" and not in_main)
-            or bool(page.labels[element] & BOILERPLATE_LABELS))
+        return name in MAIN and any(re.search(r"\bcomments?\b", label) for label in page.labels[element])
+    return name in BOILERPLATE or (name == "header" and not in_main) or _is_labelled(page, element, in_main)
 
 
 def template_candidates(page: Page) -> set[int]:

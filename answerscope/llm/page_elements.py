@@ -42,7 +42,7 @@ class Page:
 
     names: list[str] = field(default_factory=lambda: [""])
     parents: list[int] = field(default_factory=lambda: [0])
-    # Words of the class, id and role attributes.
+    # Values of the class, id and role attributes, such as ``share-price``.
     labels: list[frozenset[str]] = field(default_factory=lambda: [frozenset()])
     # A hash of each element's name, labels, texts and children.
     hashes: list[int] = field(default_factory=lambda: [0])
@@ -52,7 +52,7 @@ class Page:
 
 def _labels(attributes: str) -> frozenset[str]:
     return frozenset(word for match in _ATTRIBUTE.finditer(attributes) for value in match.groups()[1:] if value
-                     for word in re.split(r"[^a-z0-9]+", value.lower()) if word)
+                     for word in value.lower().split())
 
 
 def read_page(html: str) -> Page:
