@@ -15,11 +15,13 @@ import inspect
 import json
 import sys
 
-from answerscope.plans import answers, dump_analytics, dumps, experts, graphs, locations, models, serving, trends
+from answerscope.plans import (answers, dump_analytics, dumps, experts, forecasts, graphs, locations, models, place_search, serving,
+                               trends)
 from answerscope.session import build_session
 from answerscope.streaming import jobs as streaming_jobs
 
-_MODULES = [trends, experts, locations, answers, dumps, dump_analytics, serving, graphs, models, streaming_jobs]
+_MODULES = [trends, forecasts, experts, locations, place_search, answers, dumps, dump_analytics, serving, graphs, models,
+            streaming_jobs]
 
 
 def jobs() -> dict:

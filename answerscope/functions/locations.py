@@ -49,6 +49,11 @@ def lookup_key(c: Column | str) -> Column:
     return F.lower(trim_spaces(c))
 
 
+def words(c: Column | str) -> Column:
+    """The words of a text in order: runs of letters, marks and numbers, each in lower case."""
+    return F.transform(F.regexp_extract_all(_col(c), F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0)), F.lower)
+
+
 def is_numeric_location(c: Column | str) -> Column:
     """True when the trimmed location is just a number such as ``94107``, ``-12.50`` or ``.5``."""
     return trim_spaces(c).rlike(NUMERIC_TEXT)
