@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from answerscope.operators.broadcast import broadcast_if_bounded
 from answerscope.operators.order_stats import value_at_rank
+from answerscope.session import work_dir
 
 
 def jaccard_pairs(memberships: DataFrame, group: str, member: str, min_jaccard: float,
@@ -29,7 +30,9 @@ def jaccard_pairs(memberships: DataFrame, group: str, member: str, min_jaccard:
     if not 0 < min_jaccard <= 1:
         raise ValueError("min_jaccard must lie in (0, 1]")
     t = float(min_jaccard)
-    rows = memberships.select(F.col(group).alias("g"), F.col(member).alias("m")).distinct()
+    # Read by each step below, so computed once.
+    work_dir(memberships.sparkSession)
+    rows = memberships.select(F.col(group).alias("g"), F.col(member).alias("m")).distinct().checkpoint()
     sizes = broadcast_if_bounded(
         rows.groupBy("g").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_size))
     rows = rows.join(sizes, "g")

@@ -133,8 +133,7 @@ def location_lookup_batches(spark: SparkSession, root: str, batch_size: int = 15
     n = G.batch_count(locations.count(), batch_size)
     batched = locations.withColumn("batch_id", G.stable_batch_id(F.col("user_location"), n))
     write_parquet(batched.repartition("batch_id"), f"{out_dir}/batches", partition_by=["batch_id"])
-    written = read_parquet(spark, f"{out_dir}/batches").select(
-        "user_location", F.col("batch_id").cast("int"))
+    written = read_parquet(spark, f"{out_dir}/batches", batched.schema)
     report = written.groupBy("batch_id").agg(F.count(F.lit(1)).alias("locations"))
     write_parquet(report, f"{out_dir}/report", n_files=1)
     log.info("lookup batches: %d, report at %s/report", n, out_dir)

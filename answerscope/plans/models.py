@@ -39,7 +39,7 @@ def expert_location_clusters(spark: SparkSession, root: str, tag: str = "python"
     Points are clustered as unit vectors on the sphere, so distances do not warp near the poles
     or across the date line. Each row carries its cluster and the cluster's centre.
     """
-    geo = (user_location_geo_of(spark, root)
+    geo = (user_location_geo_of(spark, root, [tag])
            .where((F.col("tags_distinct") == F.lit(tag)) & F.col("latitude").isNotNull()
                   & F.col("longitude").isNotNull()))
     x, y, z = unit_vector("latitude", "longitude")
@@ -83,7 +83,8 @@ def infer_location_country(spark: SparkSession, root: str, min_confidence: float
     together with the gazetteer's own keys (except keys a held-out user carries, so the
     held-out texts stay unseen), train a multinomial naive Bayes model on hashed word and
     word-pair counts of the location text: one counting pass, and a model of one count per
-    feature and country. A prediction below ``min_confidence`` abstains.
+    feature and country. A prediction below ``min_confidence`` abstains, as does every one when there
+    is nothing to learn from.
     """
     places = read_table(spark, root, "places", ["place_key", "country"])
     # Located users feed the label join, training and scoring: computed once and pinned.
@@ -100,6 +101,9 @@ def infer_location_country(spark: SparkSession, root: str, min_confidence: float
     score = (labelled.where(holdout).drop("country").withColumn("holdout", F.lit(True))
              .unionByName(users.join(broadcast_if_bounded(keys), "text", "left_anti")
                           .withColumn("holdout", F.lit(False))))
+    if train.isEmpty():
+        return score.select("user_id", "user_location", "holdout", F.lit(None).cast("string").alias("country"),
+                            F.lit(0.0).alias("confidence"))
     label_index = StringIndexer(inputCol="country", outputCol="label", handleInvalid="skip")
     stages = [
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),

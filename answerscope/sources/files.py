@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def write_parquet(df: DataFrame, path: str, n_files: int | None = None,
@@ -28,9 +29,12 @@ def write_parquet(df: DataFrame, path: str, n_files: int | None = None,
     return path
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet folder (with its partition columns) or a single Parquet file."""
-    return spark.read.parquet(path)
+def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read a Parquet folder (with its partition columns) or a single Parquet file.
+
+    A table written without rows may hold no file to take the columns from: give its ``schema``.
+    """
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
 def write_lines(df: DataFrame, column: str, path: str) -> str:
