@@ -24,6 +24,7 @@ from answerscope.functions.tags import split_tags
 from answerscope.operators import posts as P
 from answerscope.operators import users as U
 from answerscope.operators.broadcast import lookup_join
+from answerscope.operators.neighbours import similar_users
 from answerscope.operators.similarity import jaccard_pairs
 from answerscope.plans.locations import LOCATED_USERS_SQL, SETTLE_GEOCODE_REPLIES_SQL
 from answerscope.plans.locations import located_users_of, settled_replies_of
@@ -412,3 +413,13 @@ def tag_expert_summary(spark: SparkSession, root: str) -> DataFrame:
                  F.coalesce(F.sum(F.when(has_point, F.col("total_count"))), F.lit(0))
                  .cast("bigint").alias("geocoded_answers"))
             .withColumn("geocoded_share", F.col("geocoded") / F.col("answerers")))
+
+
+def similar_experts(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """For each located answerer the ``k`` others with the most similar answers per tag.
+
+    Similarity is the cosine of the answer counts per tag. It is exact for each pair returned; a few similar users may be missed.
+    """
+    counts = user_location_geo_of(spark, root).select(
+        "user_id", F.col("tags_distinct").alias("feature"), F.col("total_count").alias("n"))
+    return similar_users(counts, k)

@@ -29,7 +29,7 @@ def write_parquet(df: DataFrame, path: str, n_files: int | None = None,
     return path
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a Parquet folder (with its partition columns) or a single Parquet file.
 
     A table written without rows may hold no file to take the columns from: give its ``schema``.
