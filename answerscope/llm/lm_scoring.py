@@ -24,6 +24,9 @@ BACKOFF = 0.4
 BLOCK_WORDS = 1 << 20
 # Distinct n-grams that a partition of the count table adds up, more or less.
 PARTITION_NGRAMS = 1 << 22
+# A hash has so many bits more than it takes to number all n-grams of the corpus. Two of them then meet
+# once in 16 million n-grams, however large the corpus is.
+SPARE_BITS = 24
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -72,14 +75,18 @@ def word_blocks(docs: DataFrame) -> DataFrame:
         rows, f"block long, doc_ids array<{id_type}>, lengths array<long>, vocabulary binary, codes binary")
 
 
-def _block_ngrams(words: np.ndarray, lengths: np.ndarray, order: int) -> list[np.ndarray]:
+def _hash_bits(n_words: int, order: int) -> int:
+    return min(64, (order * n_words).bit_length() + SPARE_BITS)
+
+
+def _block_ngrams(words: np.ndarray, lengths: np.ndarray, order: int, hash_bits: int) -> list[np.ndarray]:
     """For each length up to ``order``, the hash of the n-gram that ends at each word; 0 where the
     document has too few words before it."""
     place = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     ngrams = []
     for n in range(1, order + 1):
         ending = np.zeros(len(words), np.uint64)
-        ending[n - 1:] = ngram_hashes(words, n)
+        ending[n - 1:] = ngram_hashes(words, n) >> np.uint64(64 - hash_bits)
         ending[place < n - 1] = 0
         ngrams.append(ending)
     return ngrams
@@ -89,21 +96,21 @@ def _words(vocabulary: bytes, codes: bytes) -> np.ndarray:
     return unpacked(vocabulary, np.uint64)[unpacked(codes, np.uint32)]
 
 
-def ngram_totals(blocks: DataFrame, order: int) -> DataFrame:
+def ngram_totals(blocks: DataFrame, order: int, n_words: int) -> DataFrame:
     """``(block, part, totals)``: how often the corpus holds each distinct n-gram of a block.
 
     The n-grams of a block are sorted by hash; ``part`` numbers the ranges of hashes that the
     table is partitioned by, and ``totals`` follows their order.
     """
-    n_words = blocks.select(F.explode("lengths").alias("n")).agg(F.sum("n")).first()[0] or 0
+    hash_bits = _hash_bits(n_words, order)
     bits = max(1, (order * n_words // PARTITION_NGRAMS).bit_length())
 
     def requests(batches):
         for batch in batches:
             for block, lengths, vocabulary, codes in zip(*(batch.column(i).to_pylist() for i in range(4))):
-                ngrams = _block_ngrams(_words(vocabulary, codes), np.array(lengths, np.int64), order)
+                ngrams = _block_ngrams(_words(vocabulary, codes), np.array(lengths, np.int64), order, hash_bits)
                 keys, counts = np.unique(np.concatenate(ngrams), return_counts=True)
-                parts = (keys >> np.uint64(64 - bits)).astype(np.int64)
+                parts = (keys >> np.uint64(hash_bits - bits)).astype(np.int64)
                 edges = np.flatnonzero(np.diff(parts, prepend=-1)).tolist() + [len(keys)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([block] * (len(edges) - 1), pa.int64()), pa.array(parts[edges[:-1]]),
@@ -160,14 +167,15 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         lengths = np.array(block["lengths"][0].as_py(), np.int64)
-        ngrams = _block_ngrams(_words(block["vocabulary"][0].as_py(), block["codes"][0].as_py()), lengths, order)
+        ngrams = _block_ngrams(_words(block["vocabulary"][0].as_py(), block["codes"][0].as_py()), lengths, order,
+                               _hash_bits(n_words, order))
         answers = answers.sort_by("part")["totals"].to_pylist()
         totals = np.concatenate([np.empty(0, np.uint64), *(unpacked(x, np.uint64) for x in answers)])
         scores = _scores(ngrams, lengths, np.unique(np.concatenate(ngrams)), totals, n_words)
         return pa.table({"doc_id": block["doc_ids"].combine_chunks().flatten(), "n_words": pa.array(lengths),
                          "score": pa.array(scores, from_pandas=True)})
 
-    totals = ngram_totals(blocks, order)
+    totals = ngram_totals(blocks, order, n_words)
     return blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
         score, f"doc_id {id_type}, n_words long, score double")
 
