@@ -51,7 +51,10 @@ def word_blocks(docs: DataFrame) -> DataFrame:
 
         def block() -> pa.RecordBatch:
             nonlocal number, ids, words, lengths
-            vocabulary, codes = np.unique(np.concatenate(words), return_inverse=True)
+            vocabulary, codes, counts = np.unique(np.concatenate(words), return_inverse=True, return_counts=True)
+            # Frequent words get small numbers, which take less room.
+            order = np.argsort(-counts, kind="stable")
+            vocabulary, codes = vocabulary[order], np.argsort(order)[codes]
             row = [first + number, pa.concat_arrays(ids), np.concatenate(lengths), packed(vocabulary),
                    packed(codes.astype(np.uint32))]
             number, ids, words, lengths = number + 1, [], [], []
@@ -114,12 +117,12 @@ def ngram_totals(blocks: DataFrame, order: int, n_words: int) -> DataFrame:
                 edges = np.flatnonzero(np.diff(parts, prepend=-1)).tolist() + [len(keys)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([block] * (len(edges) - 1), pa.int64()), pa.array(parts[edges[:-1]]),
-                     pa.array([packed(keys[a:b]) for a, b in zip(edges, edges[1:])], pa.binary()),
+                     pa.array([packed(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in zip(edges, edges[1:])], pa.binary()),
                      pa.array([packed(counts[a:b].astype(np.uint32)) for a, b in zip(edges, edges[1:])], pa.binary())],
                     names=["block", "part", "keys", "counts"])
 
     def add_up(table: pa.Table) -> pa.Table:
-        keys = [unpacked(x, np.uint64) for x in table["keys"].to_pylist()]
+        keys = [np.cumsum(unpacked(x, np.uint64)) for x in table["keys"].to_pylist()]
         counts = np.concatenate([unpacked(x, np.uint32) for x in table["counts"].to_pylist()])
         distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
         totals = np.bincount(place, weights=counts).astype(np.uint64)[place]
