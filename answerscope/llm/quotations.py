@@ -109,15 +109,18 @@ def answered_messages(parsed: DataFrame) -> DataFrame:
                .groupBy("message_id").agg(F.min_by("writer", F.struct(-F.col("n"), "writer")).alias("parent_id")))
 
     vague = quotes.where("size(rare) = 0").select("conv_id", "message_id", "frequent")
-    sets = stored(vague.select("conv_id", "frequent").distinct()
-                  .select("conv_id", "frequent", F.explode("frequent").alias("hash")), "frequent_passages")
+    # A number stands for each set of passages, so that none of the tables below holds whole sets.
+    numbered = stored(vague.select("conv_id", "frequent").distinct().withColumn("set", F.monotonically_increasing_id()),
+                      "passage_sets")
+    sets = stored(numbered.select("conv_id", "set", F.explode("frequent").alias("hash")), "frequent_passages")
     # The second best is for the best writer itself, which may quote the same passages.
-    best = Window.partitionBy("conv_id", "frequent").orderBy(F.desc("n"), "writer")
-    ranked = stored(written.join(small_side(sets), ["conv_id", "hash"]).groupBy("conv_id", "frequent", "writer")
+    best = Window.partitionBy("set").orderBy(F.desc("n"), "writer")
+    ranked = stored(written.join(small_side(sets), ["conv_id", "hash"]).groupBy("set", "writer")
                     .agg(F.count(F.lit(1)).alias("n")).withColumn("place", F.row_number().over(best))
-                    .where("place <= 2").select("conv_id", "frequent", "writer", "place"), "frequent_writers")
+                    .where("place <= 2").select("set", "writer", "place"), "frequent_writers")
     return answers.unionByName(
-        vague.join(small_side(ranked), ["conv_id", "frequent"]).where("writer <> message_id")
+        vague.join(numbered, ["conv_id", "frequent"]).select("message_id", "set")
+        .join(small_side(ranked), "set").where("writer <> message_id")
         .groupBy("message_id").agg(F.min_by("writer", "place").alias("parent_id")))
 
 
