@@ -16,12 +16,12 @@ import json
 import sys
 
 from answerscope.plans import (answerer_counts, answers, dump_analytics, dumps, experts, forecasts, graphs, locations, models,
-                               place_search, serving, trend_breaks, trends)
+                               place_search, serving, suggestions, trend_breaks, trends)
 from answerscope.session import build_session
 from answerscope.streaming import jobs as streaming_jobs
 
-_MODULES = [trends, forecasts, trend_breaks, experts, locations, place_search, answers, answerer_counts, dumps, dump_analytics,
-            serving, graphs, models, streaming_jobs]
+_MODULES = [trends, forecasts, trend_breaks, experts, locations, place_search, answers, answerer_counts, suggestions, dumps,
+            dump_analytics, serving, graphs, models, streaming_jobs]
 
 
 def jobs() -> dict:

@@ -1,4 +1,4 @@
-"""Ranking answerers by who answers whose questions."""
+"""Graphs of users and tags: who answers whose questions, and which tags are used together."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerscope.operators import posts as P
+from answerscope.operators.communities import communities
 from answerscope.operators.graph import pagerank
+from answerscope.plans.trends import tag_pair_counts
 from answerscope.sources.tables import read_table
 
 
@@ -29,3 +31,8 @@ def answerer_authority_rank(spark: SparkSession, root: str, damping: float = 0.8
     ranks = pagerank(answer_edges(posts), damping, tolerance)
     return ranks.select(F.col("node").alias("user_id"), "score")
 
+
+def tag_communities(spark: SparkSession, root: str) -> DataFrame:
+    """Fields of technologies: each tag with the smallest tag of the group that is mostly used together."""
+    pairs = tag_pair_counts(spark, root).select(F.col("tag_a").alias("a"), F.col("tag_b").alias("b"), F.col("questions").alias("weight"))
+    return communities(pairs).select(F.col("node").alias("tags_distinct"), "community")
