@@ -52,10 +52,10 @@ def word_blocks(docs: DataFrame) -> DataFrame:
         def block() -> pa.RecordBatch:
             nonlocal number, ids, words, lengths
             vocabulary, codes, counts = np.unique(np.concatenate(words), return_inverse=True, return_counts=True)
-            # Frequent words get small numbers, which take less room.
+            # Frequent words get small numbers, and equally frequent ones stay in order: both take less room.
             order = np.argsort(-counts, kind="stable")
             vocabulary, codes = vocabulary[order], np.argsort(order)[codes]
-            row = [first + number, pa.concat_arrays(ids), np.concatenate(lengths), packed(vocabulary),
+            row = [first + number, pa.concat_arrays(ids), np.concatenate(lengths), packed(np.diff(vocabulary, prepend=np.uint64(0))),
                    packed(codes.astype(np.uint32))]
             number, ids, words, lengths = number + 1, [], [], []
             return pa.RecordBatch.from_arrays(
@@ -96,7 +96,7 @@ def _block_ngrams(words: np.ndarray, lengths: np.ndarray, order: int, hash_bits:
 
 
 def _words(vocabulary: bytes, codes: bytes) -> np.ndarray:
-    return unpacked(vocabulary, np.uint64)[unpacked(codes, np.uint32)]
+    return np.cumsum(unpacked(vocabulary, np.uint64))[unpacked(codes, np.uint32)]
 
 
 def ngram_totals(blocks: DataFrame, order: int, n_words: int) -> DataFrame:

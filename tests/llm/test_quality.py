@@ -1,8 +1,12 @@
 """Quality rules and the quality classifier on texts made up for the tests and on the tables."""
 
+import math
 import re
+import unicodedata
 from collections import Counter
 
+import pytest
+
 from answerscope.llm.quality_classifier import (RuleEnsemble, classify, document_quality, fit_rules, good_documents,
                                                 text_statistics, train_classifier, tree_paths)
 from answerscope.llm.quality_rules import accepted_documents, apply_quality_rules, document_rules
@@ -39,6 +43,31 @@ def test_bad_host_loses_its_documents_and_a_small_one_does_not(spark):
     assert accepted.columns == docs.columns and {r["doc_id"] for r in accepted.collect()} == kept
 
 
+def host_verdict(failed_by_host, host):
+    """Expected failure rate of ``host`` and whether it stays, from lists of failed (1) and good (0) documents."""
+    sizes = {name: len(failed) for name, failed in failed_by_host.items()}
+    rates = {name: sum(failed) / len(failed) for name, failed in failed_by_host.items()}
+    docs, failed = sum(sizes.values()), sum(map(sum, failed_by_host.values()))
+    mean, average = (failed + 1) / (docs + 2), docs / len(sizes)
+    spread = sum(sizes[h] * (rates[h] - failed / docs) ** 2 for h in sizes) / docs - mean * (1 - mean) / average
+    weight = max(1, min(average, mean * (1 - mean) / spread - 1) if spread > 0 else average)
+    rate = (sum(failed_by_host[host]) + mean * weight) / (sizes[host] + weight)
+    return rate, rate - 2 * math.sqrt(rate * (1 - rate) / (sizes[host] + weight + 1)) <= 0.5
+
+
+def test_host_verdicts_match_plain_ones(spark):
+    failed = {f"h{i}": [int(k < i * n // 12) for k in range(n)] for i, n in enumerate([3, 40, 8, 100, 2, 60, 9, 30, 55, 20, 7, 90])}
+    failed[None] = [1, 1, 0]
+    rows = [(source, "short" if bad else CLEAN) for source, documents in failed.items() for bad in documents]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, source string, text string")
+    verdicts = {source: host_verdict(failed, source) for source in failed}
+    assert len({kept for _, kept in verdicts.values()}) == 2
+    for row in apply_quality_rules(docs).collect():
+        source, text = rows[row["doc_id"]]
+        assert row["failure_rate"] == pytest.approx(verdicts[source][0])
+        assert row["kept"] == (text == CLEAN and verdicts[source][1])
+
+
 def test_rules_on_the_table(spark, small):
     texts = dict(map(tuple, spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text").collect()))
     found = {r["doc_id"]: tuple(r)[1:7] for r in document_rules(spark, small).collect()}
@@ -53,6 +82,28 @@ def test_held_out_accuracy(spark, small):
     assert judged["score"].between(0, 1).all()
 
 
+def statistics(text):
+    words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+    n, characters = len(words), sum(map(len, words))
+    kinds = {"capitals": lambda c: unicodedata.category(c) == "Lu", "digits": "0123456789".__contains__, "marks": "!?".__contains__,
+             "stops": ".,;:".__contains__}
+    return {"log_words": math.log1p(n), "word_length": characters / max(n, 1), "distinct_words": len(set(words)) / max(n, 1),
+            "symbols": sum(c in "#*$%&|<>" for c in text or "") / max(n, 1), "line_words": n / ((text or "").count("\n") + 1),
+            **{name: sum(map(kind, text or "")) / max(characters, 1) for name, kind in kinds.items()}}
+
+
+def test_scores_match_rules_in_plain_python(spark, small):
+    docs = spark.read.parquet(f"{small}/documents.parquet")
+    model = train_classifier(docs, spark.read.parquet(f"{small}/labels.parquet"))
+    assert model.rules
+    texts = dict(map(tuple, docs.select("doc_id", "text").collect()))
+    for row in classify(docs, model).collect():
+        found = statistics(texts[row["doc_id"]])
+        logit = model.intercept + sum(weight for rule, weight in model.rules if all(
+            found[name] > value if above else found[name] <= value for name, above, value in rule))
+        assert row["score"] == pytest.approx(1 / (1 + math.exp(-logit)))
+
+
 def test_paths_of_a_tree():
     text = """DecisionTree
   If (feature 0 <= 1.5)
