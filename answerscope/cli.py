@@ -15,13 +15,14 @@ import inspect
 import json
 import sys
 
-from answerscope.plans import (answerer_counts, answers, dump_analytics, dumps, experts, forecasts, graphs, locations, models,
-                               place_search, serving, suggestions, trend_breaks, trends)
+from answerscope.plans import (answerer_counts, answers, dump_analytics, dumps, experts, forecasts, graphs, locations, map_update,
+                               models, place_search, serving, suggestions, trend_breaks, trends)
 from answerscope.session import build_session
+from answerscope.streaming import geocode_retries
 from answerscope.streaming import jobs as streaming_jobs
 
 _MODULES = [trends, forecasts, trend_breaks, experts, locations, place_search, answers, answerer_counts, suggestions, dumps,
-            dump_analytics, serving, graphs, models, streaming_jobs]
+            dump_analytics, map_update, serving, graphs, models, streaming_jobs, geocode_retries]
 
 
 def jobs() -> dict:

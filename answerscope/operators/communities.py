@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from answerscope.session import new_output_dir
-from answerscope.sources.files import read_parquet, write_parquet
+from answerscope.sources.files import stored
 
 # One node in so many may move in each step.
 MOVERS = 3
@@ -20,12 +19,6 @@ LEAST_GAIN = 0.01
 QUIET_STEPS = 2
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    path = new_output_dir(df.sparkSession, name)
-    write_parquet(df, path)
-    return read_parquet(df.sparkSession, path, df.schema)
-
-
 def _moved(links: DataFrame, groups: DataFrame, total: int, step: int) -> DataFrame:
     """``node, strength, old, inside, group``: each node's group before and after the step, and its links ``inside`` the old one."""
     sizes = groups.groupBy("group").agg(F.sum("strength").alias("size"))
@@ -40,13 +33,13 @@ def _moved(links: DataFrame, groups: DataFrame, total: int, step: int) -> DataFr
                    F.max(F.struct("gain", "group")).alias("best"), F.max(F.when(own, F.col("gain"))).alias("gain"),
                    F.max(F.when(own, F.col("weight"))).alias("inside")))
     moves = (F.pmod(F.xxhash64("node", F.lit(step)), F.lit(MOVERS)) == 0) & (F.col("best.gain") > F.col("gain") + 1e-9)
-    return _stored(choices.select("node", "strength", "old", "inside", F.when(moves, F.col("best.group")).otherwise(F.col("old"))
+    return stored(choices.select("node", "strength", "old", "inside", F.when(moves, F.col("best.group")).otherwise(F.col("old"))
                                   .alias("group")), "moved_nodes")
 
 
 def _settled(links: DataFrame) -> tuple[DataFrame, float, float]:
     """``node, group`` after moving single nodes, and the modularity before and after."""
-    groups = _stored(links.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("strength"))
+    groups = stored(links.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("strength"))
                      .withColumn("group", F.col("node")), "nodes")
     total = groups.agg(F.sum("strength")).first()[0]
     loops = links.where("a = b").agg(F.coalesce(F.sum("weight"), F.lit(0))).first()[0]
@@ -71,16 +64,16 @@ def communities(links: DataFrame) -> DataFrame:
     group. The same links give the same groups, in whatever order they come.
     """
     both_ways = links.select("a", "b", "weight").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"), "weight"))
-    level = _stored(both_ways, "links")
+    level = stored(both_ways, "links")
     groups = level.select(F.col("a").alias("node"), F.col("a").alias("group")).distinct()
     while not level.isEmpty():
         moved, before, after = _settled(level)
         if after <= before + LEAST_GAIN * abs(before):
             break
         to_group = moved.withColumnRenamed("group", "moved")
-        groups = _stored(groups.join(to_group.withColumnRenamed("node", "group"), "group").select("node", F.col("moved").alias("group")),
+        groups = stored(groups.join(to_group.withColumnRenamed("node", "group"), "group").select("node", F.col("moved").alias("group")),
                          "node_groups")
-        level = _stored(level.join(to_group.select(F.col("node").alias("a"), F.col("moved").alias("from")), "a")
+        level = stored(level.join(to_group.select(F.col("node").alias("a"), F.col("moved").alias("from")), "a")
                         .join(to_group.select(F.col("node").alias("b"), F.col("moved").alias("to")), "b")
                         .groupBy(F.col("from").alias("a"), F.col("to").alias("b")).agg(F.sum("weight").alias("weight")), "links")
     names = groups.groupBy("group").agg(F.min("node").alias("community"))

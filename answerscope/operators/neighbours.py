@@ -17,20 +17,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from answerscope.operators.broadcast import lookup_join
-from answerscope.session import new_output_dir
-from answerscope.sources.files import read_parquet, write_parquet
+from answerscope.sources.files import stored
 
 # Profiles that are compared with each other in each sort.
 BLOCK = 512
 PLANES = 62
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    path = new_output_dir(df.sparkSession, name)
-    write_parquet(df, path)
-    return read_parquet(df.sparkSession, path, df.schema)
-
-
 def _flat(batch: pa.RecordBatch) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
     """Distinct features of the batch, each entry's feature and weight, and each profile's first entry."""
     features, weights = batch.column("features"), batch.column("weights")
@@ -81,7 +74,7 @@ def similar_profiles(profiles: DataFrame, k: int) -> DataFrame:
 
     ``profiles`` holds ``profile`` (a unique string), ``features`` and ``weights``. Every similarity is exact.
     """
-    profiles = _stored(profiles.select("profile", "features", "weights"), "profiles")
+    profiles = stored(profiles.select("profile", "features", "weights"), "profiles")
     count = profiles.count()
     n_sorts = 12 + 4 * math.ceil(math.log2(max(1, count / BLOCK))) if count > BLOCK else 1
 
@@ -113,7 +106,7 @@ def similar_users(counts: DataFrame, k: int) -> DataFrame:
                 .select("user_id", F.transform("profile", lambda entry: entry["feature"]).alias("features"),
                         F.transform("profile", lambda entry: entry["n"] / least).alias("weights")))
     # Equal proportions give equal quotients, and so the same key.
-    users = _stored(profiles.withColumn("profile", F.md5(F.to_json(F.struct("features", "weights")))), "user_profiles")
+    users = stored(profiles.withColumn("profile", F.md5(F.to_json(F.struct("features", "weights")))), "user_profiles")
     distinct = users.groupBy("profile").agg(F.first("features").alias("features"), F.first("weights").alias("weights"))
     near = similar_profiles(distinct, k)
     near = near.unionByName(distinct.select("profile", F.col("profile").alias("neighbour"), F.lit(1.0).alias("similarity")))

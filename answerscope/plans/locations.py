@@ -428,10 +428,14 @@ def geocode_pending_locations(spark: SparkSession, root: str, service: GC.Servic
             requests = replies.where(timed_out).select(F.col("location").alias("user_location"), "batch_id")
             if attempt < max_attempts:
                 time.sleep(random.uniform(*pause))
+    return final_lookups(read_parquet(spark, appended).where(F.col("batch_id") > last_batch))
+
+
+def final_lookups(replies: DataFrame) -> DataFrame:
+    """``user_location, status, latitude, longitude, attempts``: the last reply of each location's lookup."""
     last = F.max_by(F.struct("status", "latitude", "longitude"), "attempt")
     hit = F.col("last.status") == G.OK
-    return (read_parquet(spark, appended).where(F.col("batch_id") > last_batch)
-            .groupBy(F.col("location").alias("user_location"))
+    return (replies.groupBy(F.col("location").alias("user_location"))
             .agg(last.alias("last"), F.max("attempt").alias("attempts"))
             .select("user_location", "last.status", F.when(hit, F.col("last.latitude")).alias("latitude"),
                     F.when(hit, F.col("last.longitude")).alias("longitude"), "attempts"))

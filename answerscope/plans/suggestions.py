@@ -9,8 +9,7 @@ from answerscope.functions.tags import split_tags
 from answerscope.operators import posts as P
 from answerscope.operators.broadcast import lookup_join
 from answerscope.plans.experts import USER_TAG_COUNTS_SQL
-from answerscope.session import new_output_dir
-from answerscope.sources.files import read_parquet, write_parquet
+from answerscope.sources.files import stored
 from answerscope.sources.tables import read_table
 
 SUGGEST_ANSWERERS_SQL = f"""
@@ -31,12 +30,6 @@ SELECT post_id, rank, user_id, score FROM n WHERE rank <= 10
 """
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    path = new_output_dir(df.sparkSession, name)
-    write_parquet(df, path)
-    return read_parquet(df.sparkSession, path, df.schema)
-
-
 def tag_shares(counts: DataFrame) -> DataFrame:
     """``user_id, tag, share``: each user's part of all answers under a tag."""
     totals = counts.groupBy("tags_distinct").agg(F.sum("total_count").alias("total"))
@@ -77,11 +70,12 @@ def suggest_answerers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     posts = read_table(spark, root, "posts", ["post_id", "post_type_id", "parent_id", "owner_user_id", "tags"])
     answered = posts.where((F.col("post_type_id") == P.ANSWER) & F.col("parent_id").isNotNull()).select(
         F.col("parent_id").alias("post_id")).distinct()
-    questions = _stored(P.select_questions(posts, "tags", "owner_user_id").join(answered, "post_id", "left_anti").select(
+    questions = stored(P.select_questions(posts, "tags", "owner_user_id").join(answered, "post_id", "left_anti").select(
         "post_id", "owner_user_id", F.array_sort(F.array_distinct(split_tags("tags"))).alias("tags")), "open_questions")
     members = read_table(spark, root, "members", ["user_id"]).distinct()
-    shares = _stored(tag_shares(P.user_tag_counts(posts)).join(members, "user_id", "left_semi"), "tag_shares")
-    best = best_for_tags(questions.select("tags").distinct(), shares, k + 1)
+    shares = stored(tag_shares(P.user_tag_counts(posts)).join(members, "user_id", "left_semi"), "tag_shares")
+    best = best_for_tags(questions.select("tags").distinct(), shares, k + 1).select(F.to_json("tags").alias("tag_set"), "best")
     others = F.filter("best", lambda user: ~user["user_id"].eqNullSafe(F.col("owner_user_id")))
-    return (lookup_join(questions, best, "tags").select("post_id", F.posexplode(F.slice(others, 1, k)).alias("at", "user"))
+    return (lookup_join(questions.withColumn("tag_set", F.to_json("tags")), best, "tag_set")
+            .select("post_id", F.posexplode(F.slice(others, 1, k)).alias("at", "user"))
             .select("post_id", (F.col("at") + 1).alias("rank"), "user.user_id", "user.score"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from answerscope.session import new_output_dir
+
 
 def write_parquet(df: DataFrame, path: str, n_files: int | None = None,
                   partition_by: list[str] | None = None, cluster_by: list[str] | None = None,
@@ -37,6 +39,13 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None
     return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder of the work folder and return it read back, so that it is computed once."""
+    path = new_output_dir(df.sparkSession, name)
+    write_parquet(df, path)
+    return read_parquet(df.sparkSession, path, df.schema)
+
+
 def write_lines(df: DataFrame, column: str, path: str) -> str:
     """Write one value of ``column`` per line as text, in the order of ``df``."""
     df.select(column).write.mode("errorifexists").text(path)

@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from answerscope.operators.broadcast import broadcast_if_bounded
-from answerscope.session import new_output_dir
 from answerscope.sources.dump_xml import CORRUPT, EMPTY_ROW_ELEMENT, attribute_schema
-from answerscope.sources.files import read_parquet, write_parquet
+from answerscope.sources.files import stored
 
 ROW_START = r"^[ \t]*+<row(?![^\s/])"
 ATTRIBUTE = r"([^\s=/<>\"']+)\s*=\s*(\"[^\"]*\"|'[^']*')"
@@ -35,9 +34,7 @@ def _in_file_order(lines: DataFrame) -> DataFrame:
     rows = (lines.select("line_id", "file_name", "line_no", opens.alias("opens"), starts.alias("starts"),
                          F.when(~opens | starts, F.col("line")).alias("line"))
             .repartitionByRange(*order).sortWithinPartitions(*order).withColumn("at", F.monotonically_increasing_id()))
-    path = new_output_dir(lines.sparkSession, "lines_in_order")
-    write_parquet(rows, path)
-    return read_parquet(lines.sparkSession, path).withColumn("range", F.shiftright("at", 33))
+    return stored(rows, "lines_in_order").withColumn("range", F.shiftright("at", 33))
 
 
 def _with_first_line(rows: DataFrame) -> DataFrame:
