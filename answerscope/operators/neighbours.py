@@ -4,14 +4,17 @@ Users with the same proportions are one profile, however many they are. Profiles
 times, each time by the sides of random planes they lie on, so that similar ones come close to each other, and
 each is compared with the block around it. A tag that a third of all users share thus makes no list of
 pairs: the work grows with the number of profiles, and with the number of sorts, which follows its logarithm.
+Only a fixed number of sorts moves the profiles between tasks. Each task then sorts its own range again, in other ways.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +24,9 @@ from answerscope.sources.files import stored
 
 # Profiles that are compared with each other in each sort.
 BLOCK = 512
+# Sorts of all profiles, and profiles in one range of them.
+WHOLE_SORTS = 8
+RANGE = BLOCK * 64
 PLANES = 62
 
 
@@ -35,37 +41,55 @@ def _flat(batch: pa.RecordBatch) -> tuple[list[str], np.ndarray, np.ndarray, np.
     return encoded.dictionary.to_pylist(), encoded.indices.to_numpy(), values / np.repeat(norms, lengths), starts
 
 
+def _sides(features: list[str], which: np.ndarray, weights: np.ndarray, starts: np.ndarray, seed: int, n_sorts: int) -> Iterator[np.ndarray]:
+    """For each sort, the sides of its planes that each profile lies on, as the bits of a number."""
+    planes = np.stack([np.random.Generator(np.random.PCG64([seed, xxhash.xxh3_64_intdigest(feature)])).standard_normal(
+        (n_sorts, PLANES), np.float32) for feature in features])
+    for sort in range(n_sorts):
+        yield (np.add.reduceat(planes[which, sort] * weights[:, None], starts) > 0) @ (1 << np.arange(PLANES)[::-1])
+
+
 def _sorts(profiles: DataFrame, n_sorts: int) -> DataFrame:
     """``(sort, sides, profile, features, weights)``: every profile once for each sort."""
     def rows(batches):
         for batch in batches:
             if not len(batch):
                 continue
-            features, which, weights, starts = _flat(batch)
-            planes = np.stack([np.random.Generator(np.random.PCG64(xxhash.xxh3_64_intdigest(feature))).standard_normal(
-                (n_sorts, PLANES), np.float32) for feature in features])
-            for sort in range(n_sorts):
-                sides = np.add.reduceat(planes[which, sort] * weights[:, None], starts) > 0
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(batch), sort, np.int32)), pa.array(sides @ (1 << np.arange(PLANES)[::-1])), *batch.columns],
-                    names=["sort", "sides", *batch.schema.names])
+            for sort, sides in enumerate(_sides(*_flat(batch), 0, n_sorts)):
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(batch), sort, np.int32)), pa.array(sides), *batch.columns],
+                                                 names=["sort", "sides", *batch.schema.names])
 
     return profiles.mapInArrow(rows, "sort int, sides long, profile string, features array<string>, weights array<double>")
 
 
-def _nearest_in_block(batch: pa.RecordBatch, k: int) -> pa.RecordBatch:
+def _nearest_in_range(batch: pa.RecordBatch, k: int, seed: int, n_sorts: int) -> pa.RecordBatch:
+    """Up to ``k`` of the most similar others of each profile of ``batch``, found in ``n_sorts`` sorts of it."""
     features, which, weights, starts = _flat(batch)
-    matrix = np.zeros((len(batch), len(features)))
-    matrix[np.repeat(np.arange(len(batch)), np.diff(starts, append=len(which))), which] = weights
-    similarity = matrix @ matrix.T
-    np.fill_diagonal(similarity, 0)
-    k = min(k, len(batch))
-    nearest = np.argpartition(-similarity, k - 1, axis=1)[:, :k]
-    rows = np.repeat(np.arange(len(batch)), k)
-    found = similarity[rows, nearest.ravel()]
-    profile, keep = batch.column("profile"), found > 0
+    lengths = np.diff(starts, append=len(which))
+    nearest, similarity = np.zeros((len(batch), k), np.int64), np.zeros((len(batch), k))
+    place = np.full(len(batch), -1)
+    for sides in _sides(features, which, weights, starts, seed, n_sorts):
+        for block in np.array_split(np.argsort(sides, kind="stable"), math.ceil(len(batch) / BLOCK)):
+            size, rows = lengths[block], np.arange(len(block))
+            entries = np.repeat(starts[block] - np.cumsum(size) + size, size) + np.arange(size.sum())
+            distinct, column = np.unique(which[entries], return_inverse=True)
+            matrix = np.zeros((len(block), len(distinct)))
+            matrix[np.repeat(rows, size), column] = weights[entries]
+            found = matrix @ matrix.T
+            np.fill_diagonal(found, 0)
+            # Those found in an earlier sort do not count again.
+            place[block] = rows
+            known = np.where(similarity[block] > 0, place[nearest[block]], -1)
+            found[np.nonzero(known >= 0)[0], known[known >= 0]] = 0
+            place[block] = -1
+            new = np.argpartition(-found, min(k, len(block)) - 1, axis=1)[:, :k]
+            both = np.hstack([similarity[block], np.take_along_axis(found, new, 1)])
+            best = np.argpartition(-both, k - 1, axis=1)[:, :k]
+            nearest[block] = np.take_along_axis(np.hstack([nearest[block], block[new]]), best, 1)
+            similarity[block] = np.take_along_axis(both, best, 1)
+    keep, profile = similarity > 0, batch.column("profile")
     return pa.RecordBatch.from_arrays(
-        [profile.take(pa.array(rows[keep])), profile.take(pa.array(nearest.ravel()[keep])), pa.array(np.minimum(found[keep], 1.0))],
+        [profile.take(pa.array(np.nonzero(keep)[0])), profile.take(pa.array(nearest[keep])), pa.array(np.minimum(similarity[keep], 1.0))],
         names=["profile", "neighbour", "similarity"])
 
 
@@ -76,22 +100,22 @@ def similar_profiles(profiles: DataFrame, k: int) -> DataFrame:
     """
     profiles = stored(profiles.select("profile", "features", "weights"), "profiles")
     count = profiles.count()
-    n_sorts = 12 + 4 * math.ceil(math.log2(max(1, count / BLOCK))) if count > BLOCK else 1
+    whole_sorts, range_sorts = 1, 1
+    if count > BLOCK:
+        whole_sorts, range_sorts = WHOLE_SORTS, math.ceil((12 + 4 * math.ceil(math.log2(count / BLOCK))) / WHOLE_SORTS)
 
     def rows(batches):
-        for batch in batches:
-            sorts = batch.column("sort").to_numpy()
-            edges = np.r_[0, np.flatnonzero(np.diff(sorts)) + 1, len(batch)]
-            for start, end in zip(edges, edges[1:]):
-                cuts = np.linspace(start, end, math.ceil((end - start) / BLOCK) + 1).astype(int)
-                for a, b in zip(cuts, cuts[1:]):
-                    if b > a:
-                        yield _nearest_in_block(batch.take(pa.array(np.arange(a, b))), k)
-
-    # Whole batches of rows in each task, however few profiles there are.
-    near = (_sorts(profiles, n_sorts).repartitionByRange(1 + count * n_sorts // (BLOCK * 64), "sort", "sides")
-            .sortWithinPartitions("sort", "sides").mapInArrow(rows, "profile string, neighbour string, similarity double")
-            .groupBy("profile", "neighbour").agg(F.max("similarity").alias("similarity")))
+        batches = list(batches)
+        if not batches:
+            return
+        whole = pa.Table.from_batches(batches).combine_chunks()
+        for sort in whole["sort"].unique().to_pylist():
+            for batch in whole.filter(pc.equal(whole["sort"], sort)).combine_chunks().to_batches():
+                yield _nearest_in_range(batch, k, 1 + sort, range_sorts)
+
+    near = (_sorts(profiles, whole_sorts).repartitionByRange(max(whole_sorts, count * whole_sorts // RANGE), "sort", "sides")
+            .mapInArrow(rows, "profile string, neighbour string, similarity double")
+            .repartition("profile").groupBy("profile", "neighbour").agg(F.max("similarity").alias("similarity")))
     best = Window.partitionBy("profile").orderBy(F.desc("similarity"), "neighbour")
     return near.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k).drop("place")
 

@@ -100,8 +100,8 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, ordered: bool = False):
         assert g == w, (g, w)
 
 
-def most_joined_rows(spark_df) -> int:
-    """The most rows that any join made while ``spark_df`` was computed."""
+def most_rows(spark_df, operator: str, metric: str) -> int:
+    """The highest ``metric`` of any ``operator`` of the plan while ``spark_df`` was computed."""
     spark_df.collect()
     plans, most = [spark_df._jdf.queryExecution().executedPlan()], 0
     while plans:
@@ -111,7 +111,7 @@ def most_joined_rows(spark_df) -> int:
             plans.append(plan.executedPlan())
         elif name.endswith("QueryStageExec"):
             plans.append(plan.plan())
-        if "Join" in name:
-            most = max(most, plan.metrics().apply("numOutputRows").value())
+        if operator in name:
+            most = max(most, plan.metrics().apply(metric).value())
         plans += [plan.children().apply(i) for i in range(plan.children().size())]
     return most

@@ -5,6 +5,7 @@ import pytest
 
 from answerscope.operators import neighbours
 from answerscope.plans import experts
+from conftest import most_rows
 
 
 def check(counts, rows, k, share):
@@ -48,3 +49,9 @@ def test_few_users(spark):
     table = spark.createDataFrame([(1, "a", 2), (2, "a", 4), (3, "b", 1)], "user_id long, feature string, n long")
     assert sorted(map(tuple, neighbours.similar_users(table, 3).collect())) == [(1, 1, 2, 1.0), (2, 1, 1, 1.0)]
     assert neighbours.similar_users(table.limit(0), 3).count() == 0
+
+
+def test_few_rows_move_between_tasks(spark):
+    profiles = spark.range(3000).selectExpr("cast(id AS string) AS profile", "array(cast(id % 7 AS string), cast(7 + id % 11 AS string)) AS features",
+                                            "array(1D, 1D + id) AS weights")
+    assert most_rows(neighbours.similar_profiles(profiles, 1), "ShuffleExchange", "shuffleRecordsWritten") <= 8 * 3000

@@ -33,8 +33,8 @@ def test_similar_tags_match_sql(spark, small):
 
 
 def test_common_members_are_not_joined_pair_by_pair(spark):
-    from conftest import most_joined_rows
+    from conftest import most_rows
     rows = spark.range(30 * 200).selectExpr("cast(id % 30 as string) AS tag", "id div 30 AS user")
     pairs = jaccard_pairs(rows, "tag", "user", 0.1)
-    assert most_joined_rows(pairs) <= 30 * 200
+    assert most_rows(pairs, "Join", "numOutputRows") <= 30 * 200
     assert {(r.shared, r.jaccard) for r in pairs.collect()} == {(200, 1.0)} and pairs.count() == 30 * 29 // 2
