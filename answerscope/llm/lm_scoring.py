@@ -135,16 +135,26 @@ def ngram_totals(blocks: DataFrame, order: int, n_words: int) -> DataFrame:
             .groupBy("part").applyInArrow(add_up, "block long, part long, totals binary"))
 
 
-def _scores(ngrams: list[np.ndarray], lengths: np.ndarray, keys: np.ndarray, totals: np.ndarray,
-            n_words: int) -> np.ndarray:
-    """The mean base-10 logarithm of the words' scores, for each document of a block."""
+def _scores(ngrams: list[np.ndarray], lengths: np.ndarray, totals: np.ndarray, n_words: int) -> np.ndarray:
+    """The mean base-10 logarithm of the words' scores, for each document of a block.
+
+    ``totals`` follows the order of the block's distinct n-grams.
+    """
     document = np.repeat(np.arange(len(lengths)), lengths)
-    others = []
-    for ending in ngrams:
-        # What the document itself holds does not count in its favour.
-        place = np.searchsorted(keys, ending)
-        _, inverse, own = np.unique(document * len(keys) + place, return_inverse=True, return_counts=True)
-        others.append(np.where(ending == 0, 0, totals[place].astype(np.int64) - own[inverse]))
+    # Sorted once, equal n-grams lie together, and among them those of the same document.
+    endings = np.concatenate(ngrams)
+    order = np.argsort(endings, kind="stable")
+    ordered, holder = endings[order], np.concatenate([document + n * len(lengths) for n in range(len(ngrams))])[order]
+    new = np.ones(len(order), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    runs = new.copy()
+    runs[1:] |= holder[1:] != holder[:-1]
+    own = np.diff(np.flatnonzero(runs), append=len(order))
+    # What the document itself holds does not count in its favour.
+    left = np.empty(len(order), np.int64)
+    left[order] = np.repeat(totals[np.cumsum(new)[runs] - 1].astype(np.int64) - own, own)
+    left[endings == 0] = 0
+    others = np.split(left, len(ngrams))
     rest = np.maximum(n_words - lengths[document], 1)
     # A word that no other document holds scores as if one did.
     score = np.maximum(others[0], 1) / rest * BACKOFF ** (len(ngrams) - 1)
@@ -174,7 +184,7 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
                                _hash_bits(n_words, order))
         answers = answers.sort_by("part")["totals"].to_pylist()
         totals = np.concatenate([np.empty(0, np.uint64), *(unpacked(x, np.uint64) for x in answers)])
-        scores = _scores(ngrams, lengths, np.unique(np.concatenate(ngrams)), totals, n_words)
+        scores = _scores(ngrams, lengths, totals, n_words)
         return pa.table({"doc_id": block["doc_ids"].combine_chunks().flatten(), "n_words": pa.array(lengths),
                          "score": pa.array(scores, from_pandas=True)})
 
